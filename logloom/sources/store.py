@@ -1,0 +1,103 @@
+"""A stored summary table that is replaced by whole versions.
+
+Layout under the store folder::
+
+    _manifests/000001.json   {"version": 1, "summary": "...", "applied": [...]}
+    v000001-<token>/summary  the summary table of version 1 (Parquet)
+    v000001-<token>/applied  identities of the input rows folded in by version 1
+
+A version becomes current only when its manifest is created, in one call
+that fails if the file exists; until then readers keep seeing the previous
+version.  Data of a version that never got its manifest (a stopped run) is
+ignored.  Manifests list every committed ``applied`` folder, so a rerun can
+leave out input rows that an earlier version already folded in.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+MANIFESTS = "_manifests"
+
+
+@dataclass
+class Version:
+    version: int
+    summary: str
+    applied: list[str]
+
+
+class CommitConflict(RuntimeError):
+    """Another writer committed the same version first."""
+
+
+class SummaryStore:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _manifest_dir(self):
+        return self._Path(f"{self.path}/{MANIFESTS}")
+
+    def current(self) -> Version | None:
+        """The last committed version, or None for an empty store."""
+        mdir = self._manifest_dir()
+        if not self._fs.exists(mdir):
+            return None
+        names = [s.getPath().getName() for s in self._fs.listStatus(mdir)]
+        numbers = sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
+        if not numbers:
+            return None
+        stream = self._fs.open(self._Path(f"{self.path}/{MANIFESTS}/{numbers[-1]:06d}.json"))
+        try:
+            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+            )
+            text = []
+            line = reader.readLine()
+            while line is not None:
+                text.append(line)
+                line = reader.readLine()
+        finally:
+            stream.close()
+        data = json.loads("\n".join(text))
+        return Version(data["version"], data["summary"], list(data["applied"]))
+
+    def read_summary(self) -> DataFrame | None:
+        cur = self.current()
+        return None if cur is None else self.spark.read.parquet(cur.summary)
+
+    def read_applied(self) -> DataFrame | None:
+        cur = self.current()
+        if cur is None or not cur.applied:
+            return None
+        return self.spark.read.parquet(*cur.applied)
+
+    def commit(self, summary: DataFrame, applied: DataFrame | None) -> Version:
+        """Writes a new version and makes it current in one step."""
+        cur = self.current()
+        number = 1 if cur is None else cur.version + 1
+        base = f"{self.path}/v{number:06d}-{uuid.uuid4().hex}"
+        summary.write.mode("errorifexists").parquet(f"{base}/summary")
+        applied_paths = [] if cur is None else list(cur.applied)
+        if applied is not None:
+            applied.write.mode("errorifexists").parquet(f"{base}/applied")
+            applied_paths.append(f"{base}/applied")
+        payload = json.dumps({"version": number, "summary": f"{base}/summary", "applied": applied_paths})
+        target = self._Path(f"{self.path}/{MANIFESTS}/{number:06d}.json")
+        try:
+            out = self._fs.create(target, False)
+        except Exception as exc:
+            raise CommitConflict(f"version {number} of {self.path} was committed by another writer") from exc
+        try:
+            out.write(bytearray(payload.encode("utf-8")))
+        finally:
+            out.close()
+        return Version(number, f"{base}/summary", applied_paths)

@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from logloom.operators import logs, text
-from logloom.sources.store import SummaryStore
+from logloom.sources.store import VersionedTable
 
 
-def _unapplied(store: SummaryStore, rows: DataFrame, identity: list[str]) -> DataFrame:
+def _unapplied(store: VersionedTable, rows: DataFrame, identity: list[str]) -> DataFrame:
     applied = store.read_applied()
     if applied is None:
         return rows
     return rows.join(applied.select(*identity).distinct(), on=identity, how="left_anti")
 
 
-def upsert_traffic(store: SummaryStore, lines: DataFrame, identity: list[str] = ["line_id"]) -> DataFrame:
+def upsert_traffic(store: VersionedTable, lines: DataFrame, identity: list[str] = ["line_id"]) -> DataFrame:
     """Adds the traffic of new log lines to the stored per-client summary.
 
     Lines whose identity an earlier committed version folded in are left out,
@@ -24,23 +24,23 @@ def upsert_traffic(store: SummaryStore, lines: DataFrame, identity: list[str] =
     """
     fresh = _unapplied(store, lines, identity)
     new = logs.traffic_by_ip(logs.requests_table(fresh))
-    stored = store.read_summary()
+    stored = store.read()
     merged = new if stored is None else logs.merge_traffic(stored, new)
-    version = store.commit(merged.select("ip", "total_bytes", "requests", "avg_bytes"), fresh.select(*identity))
-    return store.spark.read.parquet(version.summary)
+    store.replace(merged.select("ip", "total_bytes", "requests", "avg_bytes"), fresh.select(*identity))
+    return store.read()
 
 
-def upsert_word_counts(store: SummaryStore, lines: DataFrame, identity: list[str] = ["file_id", "line_no"],
+def upsert_word_counts(store: VersionedTable, lines: DataFrame, identity: list[str] = ["file_id", "line_no"],
                        col: str = "value") -> DataFrame:
     """Adds the word counts of new text lines to the stored frequency table."""
     fresh = _unapplied(store, lines, identity)
     new = text.word_count(fresh, col)
-    stored = store.read_summary()
+    stored = store.read()
     merged = new if stored is None else text.merge_counts(stored, new, key="word")
-    version = store.commit(merged, fresh.select(*identity))
-    return store.spark.read.parquet(version.summary)
+    store.replace(merged, fresh.select(*identity))
+    return store.read()
 
 
-def seed_store(store: SummaryStore, summary: DataFrame) -> None:
+def seed_store(store: VersionedTable, summary: DataFrame) -> None:
     """Stores an initial summary (for example merged partials of earlier runs)."""
-    store.commit(summary, None)
+    store.replace(summary)

@@ -20,7 +20,7 @@ from logloom.sources.sinks import (
     sequence_file_sink,
     snappy_text_sink,
 )
-from logloom.sources.store import SummaryStore
+from logloom.sources.store import VersionedTable
 from logloom.sources.tables import read_table, table_path
 
 # The access-log report line: ip, total bytes and average bytes, comma-separated.
@@ -67,7 +67,7 @@ def number_count_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def traffic_summary_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Stores merged earlier summaries, then folds the access log into them."""
-    store = SummaryStore(spark, scratch_path(spark, "traffic-store"))
+    store = VersionedTable(spark, scratch_path(spark, "traffic-store"))
     upsert.seed_store(store, logs.merge_traffic(read_table(spark, folder, "traffic_partials")))
     lines = read_table(spark, folder, "access_log").select("line_id", "value")
     return upsert.upsert_traffic(store, lines)
@@ -75,7 +75,7 @@ def traffic_summary_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def word_count_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Stores merged earlier word counts, then folds the corpus lines into them."""
-    store = SummaryStore(spark, scratch_path(spark, "word-store"))
+    store = VersionedTable(spark, scratch_path(spark, "word-store"))
     partials = read_table(spark, folder, "count_partials").select("kind", "token", "occurrences")
     upsert.seed_store(store, text.merge_counts(text.partial_counts(partials, "word", "word"), key="word"))
     lines = read_table(spark, folder, "corpus_lines").select("file_id", "line_no", "value")

@@ -1,23 +1,28 @@
-"""A stored summary table that is replaced by whole versions.
+"""A stored table that changes by whole committed versions.
 
-Layout under the store folder::
+Layout under the table folder::
 
-    _manifests/000001.json   {"version": 1, "summary": "...", "applied": [...]}
-    v000001-<token>/summary  the summary table of version 1 (Parquet)
-    v000001-<token>/applied  identities of the input rows folded in by version 1
+    _manifests/000001.json   the list of data folders of version 1, and more
+    v000001-<token>/data     rows written by version 1 (Parquet)
+    v000001-<token>/applied  identities of input rows folded in by version 1
 
-A version becomes current only when its manifest is created, in one call
-that fails if the file exists; until then readers keep seeing the previous
-version.  Data of a version that never got its manifest (a stopped run) is
-ignored.  Manifests list every committed ``applied`` folder, so a rerun can
-leave out input rows that an earlier version already folded in.
+A version becomes current only when its manifest is created, by a call that
+fails if that file exists, so readers see either the old or the new version
+and two writers cannot both commit the same version.  Folders of a version
+that never got its manifest (a stopped run) are ignored.
+
+A version either replaces the rows (summaries rewritten whole) or appends a
+folder (tables that only grow).  A manifest also lists every committed
+``applied`` folder, so a rerun can leave out input rows already folded in,
+and the id of the last streaming micro-batch committed, so a replayed batch
+is skipped.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,52 +32,55 @@ MANIFESTS = "_manifests"
 @dataclass
 class Version:
     version: int
-    summary: str
-    applied: list[str]
+    parts: list[str]
+    applied: list[str] = field(default_factory=list)
+    batch_id: int | None = None
 
 
 class CommitConflict(RuntimeError):
     """Another writer committed the same version first."""
 
 
-class SummaryStore:
+class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
         jvm = spark.sparkContext._jvm
+        self._jvm = jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _manifest_dir(self):
-        return self._Path(f"{self.path}/{MANIFESTS}")
+    def _manifest(self, number: int):
+        return self._Path(f"{self.path}/{MANIFESTS}/{number:06d}.json")
 
     def current(self) -> Version | None:
-        """The last committed version, or None for an empty store."""
-        mdir = self._manifest_dir()
+        """The last committed version, or None for an empty table."""
+        mdir = self._Path(f"{self.path}/{MANIFESTS}")
         if not self._fs.exists(mdir):
             return None
         names = [s.getPath().getName() for s in self._fs.listStatus(mdir)]
-        numbers = sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
+        numbers = [int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit()]
         if not numbers:
             return None
-        stream = self._fs.open(self._Path(f"{self.path}/{MANIFESTS}/{numbers[-1]:06d}.json"))
+        stream = self._fs.open(self._manifest(max(numbers)))
         try:
-            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-            )
-            text = []
+            reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            lines = []
             line = reader.readLine()
             while line is not None:
-                text.append(line)
+                lines.append(line)
                 line = reader.readLine()
         finally:
             stream.close()
-        data = json.loads("\n".join(text))
-        return Version(data["version"], data["summary"], list(data["applied"]))
+        data = json.loads("\n".join(lines))
+        return Version(data["version"], list(data["parts"]), list(data["applied"]), data.get("batch_id"))
 
-    def read_summary(self) -> DataFrame | None:
+    def read(self) -> DataFrame | None:
+        """The rows of the current version, or None for an empty table."""
         cur = self.current()
-        return None if cur is None else self.spark.read.parquet(cur.summary)
+        if cur is None or not cur.parts:
+            return None
+        return self.spark.read.parquet(*cur.parts)
 
     def read_applied(self) -> DataFrame | None:
         cur = self.current()
@@ -80,24 +88,40 @@ class SummaryStore:
             return None
         return self.spark.read.parquet(*cur.applied)
 
-    def commit(self, summary: DataFrame, applied: DataFrame | None) -> Version:
-        """Writes a new version and makes it current in one step."""
+    def last_batch_id(self) -> int | None:
+        cur = self.current()
+        return None if cur is None else cur.batch_id
+
+    def _commit(self, rows: DataFrame | None, applied: DataFrame | None, append: bool,
+                batch_id: int | None) -> Version:
         cur = self.current()
         number = 1 if cur is None else cur.version + 1
         base = f"{self.path}/v{number:06d}-{uuid.uuid4().hex}"
-        summary.write.mode("errorifexists").parquet(f"{base}/summary")
+        parts = list(cur.parts) if (cur is not None and append) else []
+        if rows is not None:
+            rows.write.mode("errorifexists").parquet(f"{base}/data")
+            parts.append(f"{base}/data")
         applied_paths = [] if cur is None else list(cur.applied)
         if applied is not None:
             applied.write.mode("errorifexists").parquet(f"{base}/applied")
             applied_paths.append(f"{base}/applied")
-        payload = json.dumps({"version": number, "summary": f"{base}/summary", "applied": applied_paths})
-        target = self._Path(f"{self.path}/{MANIFESTS}/{number:06d}.json")
+        if batch_id is None and cur is not None:
+            batch_id = cur.batch_id
+        payload = json.dumps({"version": number, "parts": parts, "applied": applied_paths, "batch_id": batch_id})
         try:
-            out = self._fs.create(target, False)
+            out = self._fs.create(self._manifest(number), False)
         except Exception as exc:
             raise CommitConflict(f"version {number} of {self.path} was committed by another writer") from exc
         try:
             out.write(bytearray(payload.encode("utf-8")))
         finally:
             out.close()
-        return Version(number, f"{base}/summary", applied_paths)
+        return Version(number, parts, applied_paths, batch_id)
+
+    def replace(self, rows: DataFrame, applied: DataFrame | None = None, batch_id: int | None = None) -> Version:
+        """Commits a version whose rows are exactly ``rows``."""
+        return self._commit(rows, applied, append=False, batch_id=batch_id)
+
+    def append(self, rows: DataFrame, applied: DataFrame | None = None, batch_id: int | None = None) -> Version:
+        """Commits a version holding the current rows plus ``rows``."""
+        return self._commit(rows, applied, append=True, batch_id=batch_id)

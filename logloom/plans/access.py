@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.operators import dedup, logs, logtime, ranking, sketches
+from logloom.operators import clients, dedup, logs, logtime, ranking, sketches
 from logloom.sources.tables import read_table
 
 
@@ -361,3 +361,20 @@ def approx_heavy_hitter_clients(spark: SparkSession, folder: str) -> DataFrame:
 def merge_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Per-client traffic summaries of earlier runs merged into one."""
     return logs.merge_traffic(read_table(spark, folder, "traffic_partials"))
+
+
+def _client_features(spark: SparkSession, folder: str) -> DataFrame:
+    lines = _log(spark, folder, "value")
+    req = logs.parse_access_log(lines, keep=[], fields=["ip", "status", "bytes_raw", "request", "referer", "user_agent"])
+    return clients.client_features(logs.with_browser_family(logs.with_response_bytes(req)))
+
+
+def crawler_client_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Crawler score and prediction for every client, learnt from client_labels."""
+    labels = read_table(spark, folder, "client_labels").select("ip", "is_crawler")
+    return clients.crawler_scores(_client_features(spark, folder), labels)
+
+
+def client_traffic_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Clients grouped by request volume, bytes, error share and family mix."""
+    return clients.traffic_clusters(_client_features(spark, folder))

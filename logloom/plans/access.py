@@ -153,7 +153,7 @@ DAILY_TRAFFIC_BY_SERVER_SQL = _with(
 CLIENT_SESSIONS_SQL = _with(
     "SELECT ip, min(log_time) AS session_start, max(log_time) AS session_end, count(*) AS requests, "
     "CAST(sum(bytes) AS BIGINT) AS total_bytes FROM (SELECT *, sum(new_session) OVER (PARTITION BY ip ORDER BY log_time "
-    "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM (SELECT *, CASE WHEN lag(log_time) OVER w IS NULL "
+    "RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM (SELECT *, CASE WHEN lag(log_time) OVER w IS NULL "
     "OR log_time - lag(log_time) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new_session FROM timed "
     "WINDOW w AS (PARTITION BY ip ORDER BY log_time))) GROUP BY ip, sid"
 )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.logtime import log_time_utc
@@ -12,25 +12,35 @@ MICROS_PER_HOUR = 3600 * MICROS_PER_SECOND
 
 
 def with_log_time(requests: DataFrame, raw: str = "time_raw", out: str = "log_time") -> DataFrame:
-    """Adds the UTC log time and drops rows whose time field does not read."""
-    return requests.withColumn(out, log_time_utc(F.col(raw))).filter(F.col(out).isNotNull())
+    """Adds the UTC log time; null where the time field does not read.
+
+    The operators below leave such rows out by counting only non-null times
+    and dropping groups without any after aggregating.  Filtering first would
+    let Catalyst copy the (large) time expression into the filter as well as
+    the projection.
+    """
+    return requests.withColumn(out, log_time_utc(F.col(raw)))
+
+
+def _timed_count() -> Column:
+    return F.count("log_time")
 
 
 def hourly_traffic_by_ip(timed: DataFrame) -> DataFrame:
     """Requests and bytes per (UTC hour, client)."""
     return timed.groupBy(F.date_trunc("hour", "log_time").cast("timestamp_ntz").alias("hour"), "ip").agg(
-        F.count(F.lit(1)).alias("requests"),
+        _timed_count().alias("requests"),
         F.sum("bytes").cast("bigint").alias("total_bytes"),
-    )
+    ).filter(F.col("requests") > 0)
 
 
 def daily_traffic_by_server(timed: DataFrame) -> DataFrame:
     """Requests, bytes and distinct clients per (server, UTC day)."""
     return timed.groupBy("server", F.to_date("log_time").alias("day")).agg(
-        F.count(F.lit(1)).alias("requests"),
+        _timed_count().alias("requests"),
         F.sum("bytes").cast("bigint").alias("total_bytes"),
         F.countDistinct("ip").alias("clients"),
-    )
+    ).filter(F.col("requests") > 0)
 
 
 def client_activity_span(timed: DataFrame) -> DataFrame:
@@ -39,8 +49,8 @@ def client_activity_span(timed: DataFrame) -> DataFrame:
         F.min("log_time").alias("first_seen"),
         F.max("log_time").alias("last_seen"),
         F.countDistinct(F.to_date("log_time")).alias("active_days"),
-        F.count(F.lit(1)).alias("requests"),
-    )
+        _timed_count().alias("requests"),
+    ).filter(F.col("requests") > 0)
 
 
 def _floor_seconds(micros):
@@ -52,10 +62,12 @@ def late_arrivals_by_server(timed: DataFrame) -> DataFrame:
     delay = F.timestamp_diff("MICROSECOND", F.col("log_time"), F.col("received_at"))
     staged = timed.select("server", delay.alias("delay_us"))
     return staged.groupBy("server").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum((F.col("delay_us") > MICROS_PER_HOUR).cast("bigint")).alias("late_lines"),
+        F.count("delay_us").alias("lines"),
+        F.coalesce(F.sum((F.col("delay_us") > MICROS_PER_HOUR).cast("bigint")), F.lit(0).cast("bigint")).alias(
+            "late_lines"
+        ),
         _floor_seconds(F.max("delay_us")).alias("max_delay_seconds"),
-    )
+    ).filter(F.col("lines") > 0)
 
 
 def client_sessions(timed: DataFrame, gap_minutes: int = 30) -> DataFrame:
@@ -72,9 +84,12 @@ def client_sessions(timed: DataFrame, gap_minutes: int = 30) -> DataFrame:
        two segments, so this step sees at most two rows per active hour.
     """
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
-    points = timed.groupBy("ip", "log_time").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("bytes").cast("bigint").alias("b")
-    ).withColumn("bucket", F.date_trunc("hour", "log_time"))
+    points = (
+        timed.groupBy("ip", "log_time")
+        .agg(_timed_count().alias("n"), F.sum("bytes").cast("bigint").alias("b"))
+        .filter(F.col("n") > 0)
+        .withColumn("bucket", F.date_trunc("hour", "log_time"))
+    )
     w1 = Window.partitionBy("ip", "bucket").orderBy("log_time")
     points = points.withColumn(
         "seg",

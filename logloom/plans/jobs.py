@@ -153,6 +153,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("prefix")
     parser.add_argument("--text", action="store_true", help="input is text files, not a Parquet table")
     args = parser.parse_args(argv)
+    existing = SparkSession.getActiveSession()
     spark = build_session(app_name=args.job)
     try:
         if args.job == "access-log-report":
@@ -168,7 +169,8 @@ def main(argv: list[str] | None = None) -> int:
         print(f"{args.job} failed: {exc}", file=sys.stderr)
         return 1
     finally:
-        spark.stop()
+        if existing is None:
+            spark.stop()
     return 0
 
 

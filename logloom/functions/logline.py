@@ -44,9 +44,10 @@ LOG_LINE_PATTERN = (
 # accept a final line terminator, so ``\z`` is used.
 LOG_LINE_REGEX = r"\A" + LOG_LINE_PATTERN + r"\z"
 
-# Fields that never hold whitespace; they can be packed into one string with a
-# space as separator and split again without ambiguity.
-_SPACE_FREE = {"ip", "ident", "auth_user", "status", "bytes_raw"}
+# Fields that never hold whitespace, and fields that never hold a double
+# quote.  The request may hold anything but a line terminator.
+SPACE_FREE = ["ip", "ident", "auth_user", "status", "bytes_raw"]
+QUOTE_FREE = ["time_raw", "referer", "user_agent"]
 
 
 def field_index(name: str) -> int:
@@ -64,33 +65,52 @@ def log_field(value: Column, name: str) -> Column:
     return F.regexp_extract(value, LOG_LINE_REGEX, field_index(name))
 
 
-def packed_fields(value: Column, names: list[str], tail: str | None = None) -> Column:
-    """Match the line once and keep only some fields, packed into one string.
+def _layout(names: list[str]) -> tuple[list[str], list[str], bool]:
+    unknown = [n for n in names if n not in FIELD_NAMES]
+    if unknown:
+        raise ValueError(f"unknown log fields {unknown}")
+    head = [n for n in SPACE_FREE if n in names]
+    quoted = [n for n in QUOTE_FREE if n in names]
+    return head, quoted, "request" in names
 
-    ``names`` must be whitespace-free fields; they are joined by single spaces.
-    ``tail`` may name one free-text field, appended last after a space.  For a
+
+def packed_fields(value: Column, names: list[str]) -> Column:
+    """Match the line once and keep the chosen fields, packed into one string.
+
+    Space-free fields come first, joined by spaces; then the fields that hold
+    no double quote, joined by quotes; then the request, which may hold
+    anything.  Each separator therefore ends its field unambiguously.  For a
     line that does not match, the result equals the value itself, and for a
-    line that matches it is strictly shorter, so ``packed != value`` is the
-    acceptance test.  This evaluates the regular expression once per line
-    instead of once for the test and once per extracted field.
+    line that matches it is strictly shorter (the brackets and most quotes
+    are gone), so ``packed != value`` is the acceptance test.  The regular
+    expression runs once per line instead of once per field.
     """
-    bad = [n for n in names if n not in _SPACE_FREE]
-    if bad:
-        raise ValueError(f"fields {bad} may hold whitespace; pass one of them as tail")
-    groups = ["$" + str(field_index(n)) for n in names]
-    if tail is not None:
-        groups.append("$" + str(field_index(tail)))
-    return F.regexp_replace(value, LOG_LINE_REGEX, " ".join(groups))
-
-
-def unpack_field(packed: Column, position: int) -> Column:
-    """Field at 1-based ``position`` of a :func:`packed_fields` string."""
-    return F.substring_index(F.substring_index(packed, " ", position), " ", -1)
-
-
-def unpack_tail(packed: Column, head_fields: int) -> Column:
-    """The free-text field appended after ``head_fields`` space-free fields."""
-    if head_fields == 0:
-        return packed
-    head = F.substring_index(packed, " ", head_fields)
-    return F.substring(packed, F.length(head) + 2, 1 << 30)
+    head, quoted, request = _layout(list(names))
+    ref = {n: "$" + str(field_index(n)) for n in FIELD_NAMES}
+    rest = '"'.join(ref[n] for n in quoted)
+    if request:
+        rest = (rest + '"' if quoted else "") + ref["request"]
+    template = " ".join(ref[n] for n in head)
+    if rest:
+        template = (template + " " if head else "") + rest
+    return F.regexp_replace(value, LOG_LINE_REGEX, template)
+
+
+def unpack_fields(packed: Column, names: list[str]) -> dict[str, Column]:
+    """The fields of a :func:`packed_fields` string, by name."""
+    head, quoted, request = _layout(list(names))
+    out: dict[str, Column] = {}
+    for i, name in enumerate(head, start=1):
+        out[name] = F.substring_index(F.substring_index(packed, " ", i), " ", -1)
+    if head and (quoted or request):
+        rest = F.substring(packed, F.length(F.substring_index(packed, " ", len(head))) + 2, 1 << 30)
+    else:
+        rest = packed
+    for j, name in enumerate(quoted, start=1):
+        out[name] = F.substring_index(F.substring_index(rest, '"', j), '"', -1)
+    if request:
+        if quoted:
+            out["request"] = F.substring(rest, F.length(F.substring_index(rest, '"', len(quoted))) + 2, 1 << 30)
+        else:
+            out["request"] = rest
+    return out

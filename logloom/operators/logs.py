@@ -15,9 +15,6 @@ from logloom.functions import fields as fx
 from logloom.functions import logline as lx
 from logloom.functions.render import average, traffic_summary
 
-_SPACE_FREE = {"ip", "ident", "auth_user", "status", "bytes_raw"}
-
-
 def parse_access_log(
     lines: DataFrame,
     value: str = "value",
@@ -28,29 +25,17 @@ def parse_access_log(
 
     ``keep`` lists input columns carried to the output (default: all but
     ``value``); ``fields`` selects which of the nine fields to extract
-    (default: all, in line order).  When at most one selected field may hold
-    whitespace, the line is matched only once (see ``packed_fields``).
+    (default: all, in line order).  The line is matched against the grammar
+    once for the test and once for the fields (see ``packed_fields``).
     """
     keep = [c for c in lines.columns if c != value] if keep is None else list(keep)
     wanted = lx.FIELD_NAMES if fields is None else list(fields)
     v = F.col(value)
-    head = [f for f in wanted if f in _SPACE_FREE]
-    free = [f for f in wanted if f not in _SPACE_FREE]
-    if len(free) <= 1:
-        tail = free[0] if free else None
-        packed = lx.packed_fields(v, head, tail)
-        staged = lines.select(*keep, v.alias("_value"), packed.alias("_packed")).filter(
-            F.col("_packed") != F.col("_value")
-        )
-        exprs = {}
-        for i, name in enumerate(head, start=1):
-            exprs[name] = lx.unpack_field(F.col("_packed"), i)
-        if tail is not None:
-            exprs[tail] = lx.unpack_tail(F.col("_packed"), len(head))
-        return staged.select(*keep, *[exprs[f].alias(f) for f in wanted])
-    return lines.filter(lx.is_log_line(v)).select(
-        *keep, *[lx.log_field(v, f).alias(f) for f in wanted]
+    staged = lines.select(*keep, v.alias("_value"), lx.packed_fields(v, wanted).alias("_packed")).filter(
+        F.col("_packed") != F.col("_value")
     )
+    exprs = lx.unpack_fields(F.col("_packed"), wanted)
+    return staged.select(*keep, *[exprs[f].alias(f) for f in wanted])
 
 
 def rejected_lines(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -92,30 +77,62 @@ def requests_table(lines: DataFrame, keep: Iterable[str] = (), fields: Iterable[
     return parsed
 
 
+def line_fields(lines: DataFrame, fields: Iterable[str] = ("ip", "bytes_raw"), keep: Iterable[str] = (),
+                browser: bool = False, value: str = "value") -> DataFrame:
+    """Every line, with the chosen fields for accepted lines and nulls otherwise.
+
+    Adds ``accepted`` and, for accepted lines, ``bytes`` (and ``browser``).
+    The aggregations below count only non-null values and drop empty groups
+    afterwards, so they can take this table directly: each line is then
+    matched against the grammar exactly once.  (A row filter on acceptance
+    would be copied by the optimizer below the projection, matching each
+    accepted line twice.)
+    """
+    keep = list(keep)
+    wanted = list(fields)
+    if "bytes_raw" not in wanted:
+        wanted.append("bytes_raw")
+    if browser and "user_agent" not in wanted:
+        wanted.append("user_agent")
+    v = F.col(value)
+    staged = lines.select(*keep, v.alias("_value"), lx.packed_fields(v, wanted).alias("_packed"))
+    ok = F.coalesce(F.col("_packed") != F.col("_value"), F.lit(False))
+    exprs = lx.unpack_fields(F.col("_packed"), wanted)
+    out = staged.select(*keep, ok.alias("accepted"), *[F.when(ok, exprs[f]).alias(f) for f in wanted])
+    out = out.withColumn("bytes", F.when(F.col("accepted"), fx.response_bytes(F.col("bytes_raw"))))
+    if browser:
+        out = out.withColumn("browser", F.when(F.col("accepted"), fx.browser_family(F.col("user_agent"))))
+    return out
+
+
 def _with_average(df: DataFrame) -> DataFrame:
     return df.withColumn("avg_bytes", average(F.col("total_bytes"), F.col("requests")))
 
 
 def traffic_by_ip(requests: DataFrame) -> DataFrame:
-    """Total bytes, request count and unrounded average bytes per client."""
+    """Total bytes, request count and unrounded average bytes per client.
+
+    Takes accepted requests, or all lines from :func:`line_fields` (rows
+    without a client count nowhere).
+    """
     out = requests.groupBy("ip").agg(
         F.sum("bytes").cast("bigint").alias("total_bytes"),
-        F.count(F.lit(1)).alias("requests"),
-    )
+        F.count("ip").alias("requests"),
+    ).filter(F.col("requests") > 0)
     return _with_average(out)
 
 
 def traffic_by_ip_and_browser(requests: DataFrame) -> DataFrame:
     """Requests and bytes per (client, browser family), from one pass."""
     return requests.groupBy("ip", "browser").agg(
-        F.count(F.lit(1)).alias("requests"),
+        F.count("ip").alias("requests"),
         F.sum("bytes").cast("bigint").alias("total_bytes"),
-    )
+    ).filter(F.col("requests") > 0)
 
 
 def browser_counts(requests: DataFrame) -> DataFrame:
     """Accepted requests per browser family; only families that occur."""
-    return requests.groupBy("browser").agg(F.count(F.lit(1)).alias("requests"))
+    return requests.groupBy("browser").agg(F.count("browser").alias("requests")).filter(F.col("requests") > 0)
 
 
 def traffic_from_ip_browser(summary: DataFrame) -> DataFrame:
@@ -160,23 +177,23 @@ def traffic_report_lines(traffic: DataFrame, delimiter: str = ",") -> DataFrame:
 def status_code_counts(requests: DataFrame) -> DataFrame:
     """Requests and bytes per response status text."""
     return requests.groupBy("status").agg(
-        F.count(F.lit(1)).alias("requests"),
+        F.count("status").alias("requests"),
         F.sum("bytes").cast("bigint").alias("total_bytes"),
-    )
+    ).filter(F.col("requests") > 0)
 
 
 def referer_counts(requests: DataFrame) -> DataFrame:
     """Requests per referer text, compared exactly."""
-    return requests.groupBy("referer").agg(F.count(F.lit(1)).alias("requests"))
+    return requests.groupBy("referer").agg(F.count("referer").alias("requests")).filter(F.col("requests") > 0)
 
 
 def browser_family_traffic(requests: DataFrame) -> DataFrame:
     """Requests, bytes, distinct clients and average bytes per family."""
     out = requests.groupBy("browser").agg(
-        F.count(F.lit(1)).alias("requests"),
+        F.count("browser").alias("requests"),
         F.sum("bytes").cast("bigint").alias("total_bytes"),
         F.countDistinct("ip").alias("clients"),
-    )
+    ).filter(F.col("requests") > 0)
     return out.withColumn("avg_bytes", average(F.col("total_bytes"), F.col("requests"))).select(
         "browser", "requests", "total_bytes", "clients", "avg_bytes"
     )
@@ -185,16 +202,16 @@ def browser_family_traffic(requests: DataFrame) -> DataFrame:
 def error_rate_by_client(requests: DataFrame) -> DataFrame:
     """Requests, error requests (status 400-599) and their share per client."""
     out = requests.groupBy("ip").agg(
-        F.count(F.lit(1)).alias("requests"),
+        F.count("ip").alias("requests"),
         F.sum(fx.is_error_status(F.col("status")).cast("bigint")).alias("error_requests"),
-    )
+    ).filter(F.col("requests") > 0)
     return out.withColumn("error_share", average(F.col("error_requests"), F.col("requests")))
 
 
 def requested_paths(requests: DataFrame) -> DataFrame:
     """Requests per URL path, for requests shaped ``METHOD PATH PROTOCOL``."""
-    paths = requests.select(fx.request_path(F.col("request")).alias("path")).filter(F.col("path").isNotNull())
-    return paths.groupBy("path").agg(F.count(F.lit(1)).alias("requests"))
+    paths = requests.select(fx.request_path(F.col("request")).alias("path"))
+    return paths.groupBy("path").agg(F.count("path").alias("requests")).filter(F.col("requests") > 0)
 
 
 def line_counts(lines: DataFrame, value: str = "value") -> DataFrame:

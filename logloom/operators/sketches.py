@@ -23,7 +23,9 @@ def approx_distinct(df: DataFrame, col: str, out: str, by: list[str] | None = No
     """
     est = F.approx_count_distinct(col, rsd=rsd).cast("double").alias(out)
     if by:
-        return df.groupBy(*by).agg(est)
+        # Groups whose values are all null (for example servers without an
+        # accepted line) are left out.
+        return df.groupBy(*by).agg(est, F.count(col).alias("_n")).filter(F.col("_n") > 0).drop("_n")
     return df.agg(est)
 
 
@@ -51,8 +53,8 @@ def _misra_gries(key: str, capacity: int):
         seen = 0
         for pdf in batches:
             keys = pdf[key]
-            seen += len(keys)
             keys = keys[keys.notna()]
+            seen += len(keys)
             if keys.empty:
                 continue
             counters = counters.add(keys.value_counts(), fill_value=0).astype("int64")
@@ -67,7 +69,7 @@ def _misra_gries(key: str, capacity: int):
 
 
 def heavy_hitters(df: DataFrame, key: str, support: float, max_error: float, out: str) -> DataFrame:
-    """Keys holding at least ``support`` of all rows, with approximate counts.
+    """Keys holding at least ``support`` of all non-null rows, with approximate counts.
 
     Each task keeps ``ceil(1/max_error)`` counters, so only that many rows per
     task reach the shuffle, however many distinct keys or rows a task holds.

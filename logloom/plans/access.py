@@ -196,9 +196,13 @@ def _requests(spark: SparkSession, folder: str, fields=("ip", "bytes_raw"), keep
     return logs.requests_table(lines, keep=keep, fields=fields, browser=browser)
 
 
+def _lines(spark: SparkSession, folder: str, fields=("ip", "bytes_raw"), keep=(), browser=False) -> DataFrame:
+    """Every log line with the fields needed, null where the line is rejected."""
+    return logs.line_fields(_log(spark, folder, *keep, "value"), fields=fields, keep=keep, browser=browser)
+
+
 def _timed(spark: SparkSession, folder: str, keep=()) -> DataFrame:
-    req = _requests(spark, folder, fields=("ip", "bytes_raw", "time_raw"), keep=keep)
-    return logtime.with_log_time(req)
+    return logtime.with_log_time(_lines(spark, folder, fields=("ip", "bytes_raw", "time_raw"), keep=keep))
 
 
 def parse_access_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -227,18 +231,17 @@ def browser_family(spark: SparkSession, folder: str) -> DataFrame:
 
 def traffic_by_ip(spark: SparkSession, folder: str) -> DataFrame:
     """Total bytes, requests and average bytes per client (the flagship report)."""
-    return logs.traffic_by_ip(_requests(spark, folder))
+    return logs.traffic_by_ip(_lines(spark, folder))
 
 
 def browser_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted requests per browser family."""
-    req = _requests(spark, folder, fields=("ip",), browser=True)
-    return logs.browser_counts(req)
+    return logs.browser_counts(_lines(spark, folder, fields=(), browser=True))
 
 
 def traffic_by_ip_and_browser(spark: SparkSession, folder: str) -> DataFrame:
     """Requests and bytes per (client, browser family) from one pass."""
-    return logs.traffic_by_ip_and_browser(_requests(spark, folder, browser=True))
+    return logs.traffic_by_ip_and_browser(_lines(spark, folder, browser=True))
 
 
 def traffic_report_lines(spark: SparkSession, folder: str, delimiter: str = ",") -> DataFrame:
@@ -263,32 +266,28 @@ def top_clients_by_bytes(spark: SparkSession, folder: str, k: int = 20) -> DataF
 
 def top_requested_paths(spark: SparkSession, folder: str, k: int = 50) -> DataFrame:
     """The k most requested URL paths (ties by path)."""
-    lines = _log(spark, folder, "value")
-    req = logs.parse_access_log(lines, keep=[], fields=["request"])
-    counts = logs.requested_paths(req)
+    counts = logs.requested_paths(_lines(spark, folder, fields=("request",)))
     return ranking.top_k(counts, k, [F.col("requests").desc(), F.col("path").asc()])
 
 
 def status_code_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Requests and bytes per status code."""
-    return logs.status_code_counts(_requests(spark, folder, fields=("status", "bytes_raw")))
+    return logs.status_code_counts(_lines(spark, folder, fields=("status", "bytes_raw")))
 
 
 def browser_family_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Requests, bytes, distinct clients and average bytes per browser family."""
-    return logs.browser_family_traffic(_requests(spark, folder, browser=True))
+    return logs.browser_family_traffic(_lines(spark, folder, browser=True))
 
 
 def referer_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Requests per referring page."""
-    lines = _log(spark, folder, "value")
-    return logs.referer_counts(logs.parse_access_log(lines, keep=[], fields=["referer"]))
+    return logs.referer_counts(_lines(spark, folder, fields=("referer",)))
 
 
 def error_rate_by_client(spark: SparkSession, folder: str) -> DataFrame:
     """Requests, error requests and error share per client."""
-    lines = _log(spark, folder, "value")
-    return logs.error_rate_by_client(logs.parse_access_log(lines, keep=[], fields=["ip", "status"]))
+    return logs.error_rate_by_client(_lines(spark, folder, fields=("ip", "status")))
 
 
 def dedup_log_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -301,7 +300,7 @@ def traffic_by_ip_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
     """Per-client traffic counting each original log line once."""
     log = _log(spark, folder, "line_id", "server", "file_path", "line_no", "received_at", "value")
     lines = dedup.dedup_log_lines(log).select("value")
-    return logs.traffic_by_ip(logs.requests_table(lines))
+    return logs.traffic_by_ip(logs.line_fields(lines))
 
 
 def log_ingest_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -336,25 +335,24 @@ def client_activity_span(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_clients(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated number of distinct clients (HyperLogLog++, 1% deviation)."""
-    req = logs.parse_access_log(_log(spark, folder, "value"), keep=[], fields=["ip"])
-    return sketches.approx_distinct(req, "ip", "clients_estimate")
+    return sketches.approx_distinct(_lines(spark, folder, fields=("ip",)), "ip", "clients_estimate")
 
 
 def approx_distinct_clients_by_server(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct clients per server."""
-    req = logs.parse_access_log(_log(spark, folder, "server", "value"), keep=["server"], fields=["ip"])
+    req = _lines(spark, folder, fields=("ip",), keep=("server",))
     return sketches.approx_distinct(req, "ip", "clients_estimate", by=["server"])
 
 
 def approx_response_bytes_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of response bytes."""
-    req = _requests(spark, folder, fields=("bytes_raw",))
+    req = _lines(spark, folder, fields=("bytes_raw",))
     return sketches.approx_quantiles(req, "bytes", [0.5, 0.9, 0.99], out="bytes")
 
 
 def approx_heavy_hitter_clients(spark: SparkSession, folder: str) -> DataFrame:
     """Clients with at least 1% of accepted requests, counts within 0.1%."""
-    req = logs.parse_access_log(_log(spark, folder, "value"), keep=[], fields=["ip"])
+    req = _lines(spark, folder, fields=("ip",))
     return sketches.heavy_hitters(req, "ip", support=0.01, max_error=0.001, out="requests_estimate")
 
 

@@ -23,8 +23,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.functions import logline as lx
-from logloom.functions.fields import browser_family, response_bytes
 from logloom.operators import logs, text
 from logloom.session import build_session, checkpoint_dir, path_exists
 from logloom.sources.sinks import OutputExistsError, delimited_sink, epoch_millis_stamp, local_time_stamp
@@ -73,20 +71,9 @@ def access_log_report(spark: SparkSession, input_path: str, prefix: str, stamp:
             raise OutputExistsError(f"output folder exists: {f}")
     checkpoint_dir(spark)
     lines = _read_lines(spark, input_path, as_text, ["line_id"])
-    v = F.col("value")
-    packed = lx.packed_fields(v, ["ip", "bytes_raw"], tail="user_agent")
-    staged = lines.select(v.alias("_v"), packed.alias("_p")).select(
-        F.coalesce(F.col("_p") != F.col("_v"), F.lit(False)).alias("ok"), "_p"
-    )
-    ok = F.col("ok")
-    p = F.col("_p")
+    staged = logs.line_fields(lines, fields=("ip", "bytes_raw"), browser=True)
     summary = (
-        staged.select(
-            "ok",
-            F.when(ok, lx.unpack_field(p, 1)).alias("ip"),
-            F.when(ok, browser_family(lx.unpack_tail(p, 2))).alias("browser"),
-            F.when(ok, response_bytes(lx.unpack_field(p, 2))).otherwise(F.lit(0)).alias("bytes"),
-        )
+        staged.select(F.col("accepted").alias("ok"), "ip", "browser", F.coalesce("bytes", F.lit(0)).alias("bytes"))
         .groupBy("ok", "ip", "browser")
         .agg(F.count(F.lit(1)).alias("requests"), F.sum("bytes").cast("bigint").alias("total_bytes"))
         .checkpoint(eager=True)

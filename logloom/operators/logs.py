@@ -248,3 +248,32 @@ def log_ingest_validation(log: DataFrame) -> DataFrame:
         "accepted_lines",
         (F.col("lines") - F.col("accepted_lines")).alias("rejected_lines"),
     )
+
+
+# Why a line was rejected: the first rule, in this order, that it breaks.
+REJECTION_RULES = [
+    ("null", None),
+    ("empty", r"\A[ \t\n\x0B\f\r]*\z"),
+    ("trailing_blank", r"[ \t\n\x0B\f\r]\z"),
+    ("client_not_ipN", r"\A(?!ip[0-9]+ )"),
+    ("bad_time", r"\A\S+ \S+ \S+ (?!\[[\w:/]+\s[+-][0-9]{4}\] )"),
+    ("bad_request", r"\A\S+ \S+ \S+ \[[^\]]*\] (?!\"[^\n\r\x{85}\x{2028}\x{2029}]+?\" [0-9]{3} )"),
+    ("truncated", r"[^\"]\z"),
+    ("bad_agent", r"\"(\"|[^\"]*\"[^\"]*)\"\z|\"\"\z"),
+]
+
+
+def rejection_reason(value) -> F.Column:
+    """The first rule a rejected line breaks (``other`` when none of the listed)."""
+    expr = F.when(value.isNull(), F.lit("null"))
+    for name, pattern in REJECTION_RULES[1:]:
+        expr = expr.when(value.rlike(pattern), F.lit(name))
+    return expr.otherwise(F.lit("other"))
+
+
+def rejection_reasons(log: DataFrame) -> DataFrame:
+    """Rejected lines per server, UTC arrival day and first broken rule."""
+    rejected = rejected_lines(log.select("server", "received_at", "value"))
+    return rejected.groupBy(
+        "server", F.to_date("received_at").alias("day"), rejection_reason(F.col("value")).alias("reason")
+    ).agg(F.count(F.lit(1)).alias("lines"))

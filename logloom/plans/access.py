@@ -376,3 +376,8 @@ def crawler_client_classifier(spark: SparkSession, folder: str) -> DataFrame:
 def client_traffic_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Clients grouped by request volume, bytes, error share and family mix."""
     return clients.traffic_clusters(_client_features(spark, folder))
+
+
+def rejection_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined lines per server, arrival day and first rule they break."""
+    return logs.rejection_reasons(_log(spark, folder, "server", "received_at", "value"))

@@ -125,3 +125,36 @@ def test_summary_rendering(spark, total, count, text):
 def test_log_time(spark, raw, expected):
     got = _eval(spark, [(raw,)], "x string", log_time_utc)[0]
     assert (None if got is None else got.strftime("%Y-%m-%d %H:%M:%S")) == expected
+
+
+# Made-up rejected lines for the test, each breaking one rule first.
+REJECTED = [
+    (None, "null"),
+    ("", "empty"),
+    (" \t", "empty"),
+    ('ip1 - - [01/Jan/2024:00:00:00 +0000] "GET /" 200 5 "-" "A/1" ', "trailing_blank"),
+    ('ip1 - - [01/Jan/2024:00:00:00 +0000] "GET /" 200 5 "-" "A/1"\r', "trailing_blank"),
+    ('10.0.0.1 - - [01/Jan/2024:00:00:00 +0000] "GET /" 200 5 "-" "A/1"', "client_not_ipN"),
+    ('ip1 - - [01/Jan/2024:00:00:00] "GET /" 200 5 "-" "A/1"', "bad_time"),
+    ('ip1 - - [01/Jan/2024:00:00:00 +0000] "" 200 5 "-" "A/1"', "bad_request"),
+    ('ip1 - - [01/Jan/2024:00:00:00 +0000] "GET /" 20 5 "-" "A/1"', "bad_request"),
+    ('ip1 - - [01/Jan/2024:00:00:00 +0000] "GET /" 200 5 "-" "Mozilla/5.0 (Win', "truncated"),
+    ('ip1 - - [01/Jan/2024:00:00:00 +0000] "GET /" 200 5 "-" ""', "bad_agent"),
+    ('ip1 - - [01/Jan/2024:00:00:00 +0000] "GET /" 200 5 "-" "A"B"', "bad_agent"),
+]
+
+
+def test_rejection_reasons(spark):
+    from logloom.operators.logs import rejection_reason
+
+    got = _eval(spark, [(v,) for v, _ in REJECTED], "x string", rejection_reason)
+    assert got == [r for _, r in REJECTED]
+    assert not any(_eval(spark, [(v,) for v, _ in REJECTED], "x string", is_log_line))
+
+
+def test_rejection_reasons_cover_all_rejected(spark, data_dir):
+    from logloom.plans import access
+
+    folder = f"{data_dir}/odd"
+    total = sum(r.lines for r in access.rejection_reasons(spark, folder).collect())
+    assert total == access.rejected_log_lines(spark, folder).count()

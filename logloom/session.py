@@ -32,6 +32,10 @@ def build_session(app_name: str = "logloom", master: str | None = None, shuffle_
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Streaming state (for example every line identity seen) can outgrow
+        # memory; RocksDB keeps it on local disk, checkpointed with the query.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

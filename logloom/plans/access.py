@@ -1,4 +1,4 @@
-"""Queries over the access log, with reference SQL for each.
+"""Queries over the access log, with SQL stating each expected result.
 
 Each constant states, independently of the Spark code, what a query returns;
 the tests run it over the same tables and compare.  DuckDB's regular

@@ -1,4 +1,4 @@
-"""Queries over the text corpus and partial counts, with reference SQL for each.
+"""Queries over the text corpus and partial counts, with SQL stating each expected result.
 
 The SQL constants (DuckDB dialect) state what each query returns without
 sharing code with the Spark plans; the tests compare the two.

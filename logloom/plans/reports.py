@@ -82,7 +82,7 @@ def word_count_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return upsert.upsert_word_counts(store, lines)
 
 
-# Reference SQL: the jobs return the rows of the plain queries they report on,
+# Expected-result SQL: the jobs return the rows of the plain queries they report on,
 # and the upserts the merge of stored and new rows.
 ACCESS_LOG_REPORT_SQL = access.TRAFFIC_BY_IP_SQL
 TRAFFIC_SUMMARY_UPSERT_SQL = access.TRAFFIC_SUMMARY_UPSERT_SQL

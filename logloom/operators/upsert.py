@@ -3,13 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from logloom.operators import logs, text
 from logloom.sources.store import VersionedTable
 
 
 def _unapplied(store: VersionedTable, rows: DataFrame, identity: list[str]) -> DataFrame:
-    applied = store.read_applied()
+    """The rows whose identity no committed version has folded in.
+
+    One small aggregate finds the range of the new rows' first identity
+    column; only committed identity folders overlapping that range are read,
+    so with increasing ids a run does not rescan all earlier identities.
+    """
+    if store.current() is None:
+        return rows
+    low, high = rows.agg(F.min(identity[0]), F.max(identity[0])).first()
+    if low is None:
+        return rows
+    applied = store.read_applied(low, high)
     if applied is None:
         return rows
     return rows.join(applied.select(*identity).distinct(), on=identity, how="left_anti")

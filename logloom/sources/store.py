@@ -13,9 +13,10 @@ that never got its manifest (a stopped run) are ignored.
 
 A version either replaces the rows (summaries rewritten whole) or appends a
 folder (tables that only grow).  A manifest also lists every committed
-``applied`` folder, so a rerun can leave out input rows already folded in,
-and the id of the last streaming micro-batch committed, so a replayed batch
-is skipped.
+``applied`` folder with the range of its first identity column, so a rerun
+can leave out input rows already folded in while reading only the folders
+whose range overlaps the new rows; it also records the id of the last
+streaming micro-batch committed, so a replayed batch is skipped.
 """
 
 from __future__ import annotations
@@ -25,15 +26,25 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MANIFESTS = "_manifests"
 
 
+@dataclass
+class Applied:
+    """A folder of folded-in identities and the range of their first column."""
+
+    path: str
+    low: object = None
+    high: object = None
+
+
 @dataclass
 class Version:
     version: int
     parts: list[str]
-    applied: list[str] = field(default_factory=list)
+    applied: list[Applied] = field(default_factory=list)
     batch_id: int | None = None
 
 
@@ -73,7 +84,8 @@ class VersionedTable:
         finally:
             stream.close()
         data = json.loads("\n".join(lines))
-        return Version(data["version"], list(data["parts"]), list(data["applied"]), data.get("batch_id"))
+        applied = [Applied(a["path"], a.get("low"), a.get("high")) for a in data["applied"]]
+        return Version(data["version"], list(data["parts"]), applied, data.get("batch_id"))
 
     def read(self) -> DataFrame | None:
         """The rows of the current version, or None for an empty table."""
@@ -82,11 +94,17 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(*cur.parts)
 
-    def read_applied(self) -> DataFrame | None:
+    def read_applied(self, low=None, high=None) -> DataFrame | None:
+        """Identities folded in so far; with ``low``/``high``, only folders
+        whose range of the first identity column overlaps ``[low, high]``."""
         cur = self.current()
-        if cur is None or not cur.applied:
+        if cur is None:
             return None
-        return self.spark.read.parquet(*cur.applied)
+        paths = [
+            a.path for a in cur.applied
+            if low is None or a.low is None or not (a.high < low or a.low > high)
+        ]
+        return self.spark.read.parquet(*paths) if paths else None
 
     def last_batch_id(self) -> int | None:
         cur = self.current()
@@ -104,10 +122,20 @@ class VersionedTable:
         applied_paths = [] if cur is None else list(cur.applied)
         if applied is not None:
             applied.write.mode("errorifexists").parquet(f"{base}/applied")
-            applied_paths.append(f"{base}/applied")
+            first = applied.columns[0]
+            low, high = self.spark.read.parquet(f"{base}/applied").agg(F.min(first), F.max(first)).first()
+            if not isinstance(low, (int, float)):
+                # Only numeric ranges are kept; other folders are always read.
+                low = high = None
+            applied_paths.append(Applied(f"{base}/applied", low, high))
         if batch_id is None and cur is not None:
             batch_id = cur.batch_id
-        payload = json.dumps({"version": number, "parts": parts, "applied": applied_paths, "batch_id": batch_id})
+        payload = json.dumps({
+            "version": number,
+            "parts": parts,
+            "applied": [{"path": a.path, "low": a.low, "high": a.high} for a in applied_paths],
+            "batch_id": batch_id,
+        })
         try:
             out = self._fs.create(self._manifest(number), False)
         except Exception as exc:

@@ -74,45 +74,38 @@ def client_sessions(timed: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Splits each client's requests into sessions at gaps over ``gap_minutes``.
 
     A single client may send a large share of all lines, so sessions are not
-    built with one window over each client's rows.  Instead:
-
-    1. rows collapse to one per (client, log time), since times have whole
-       seconds (this also pre-aggregates before the shuffle);
-    2. within each (client, UTC hour) the rows split into segments at gaps
-       over the limit; an hour holds at most 3600 distinct times;
-    3. segments of a client are chained into sessions; an hour holds at most
-       two segments, so this step sees at most two rows per active hour.
+    built with one window over each client's rows.  Time is cut into buckets
+    exactly ``gap_minutes`` wide: two requests in one bucket are less than the
+    gap apart, so a client's bucket always lies inside one session.
+
+    1. requests aggregate per (client, bucket) into first and last time,
+       count and bytes; partial aggregation collapses a busy client per task;
+    2. a client's buckets are chained in time order, starting a new session
+       where a bucket begins more than the gap after the previous one ended.
+       This window sees at most one row per active bucket of a client, however
+       many requests the client sent.
     """
-    gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
-    points = (
-        timed.groupBy("ip", "log_time")
-        .agg(_timed_count().alias("n"), F.sum("bytes").cast("bigint").alias("b"))
+    gap_us = int(gap_minutes) * 60 * MICROS_PER_SECOND
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("log_time"))
+    bucket = ((micros - F.pmod(micros, F.lit(gap_us))) / F.lit(gap_us)).cast("bigint")
+    segments = (
+        timed.groupBy("ip", bucket.alias("bucket"))
+        .agg(
+            F.min("log_time").alias("start"),
+            F.max("log_time").alias("end"),
+            _timed_count().alias("n"),
+            F.sum("bytes").cast("bigint").alias("b"),
+        )
         .filter(F.col("n") > 0)
-        .withColumn("bucket", F.date_trunc("hour", "log_time"))
-    )
-    w1 = Window.partitionBy("ip", "bucket").orderBy("log_time")
-    points = points.withColumn(
-        "seg",
-        F.sum(
-            F.when(
-                F.lag("log_time").over(w1).isNull() | (F.col("log_time") > F.lag("log_time").over(w1) + gap), 1
-            ).otherwise(0)
-        ).over(w1.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
     )
-    segments = points.groupBy("ip", "bucket", "seg").agg(
-        F.min("log_time").alias("start"),
-        F.max("log_time").alias("end"),
-        F.sum("n").alias("n"),
-        F.sum("b").alias("b"),
-    )
-    w2 = Window.partitionBy("ip").orderBy("start")
-    segments = segments.withColumn(
-        "sid",
-        F.sum(
-            F.when(F.lag("end").over(w2).isNull() | (F.col("start") > F.lag("end").over(w2) + gap), 1).otherwise(0)
-        ).over(w2.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+    gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
+    w = Window.partitionBy("ip").orderBy("start")
+    previous_end = F.lag("end").over(w)
+    starts = F.when(previous_end.isNull() | (F.col("start") > previous_end + gap), 1).otherwise(0)
+    chained = segments.withColumn(
+        "sid", F.sum(starts).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    return segments.groupBy("ip", "sid").agg(
+    return chained.groupBy("ip", "sid").agg(
         F.min("start").alias("session_start"),
         F.max("end").alias("session_end"),
         F.sum("n").cast("bigint").alias("requests"),

@@ -96,9 +96,12 @@ SEQUENCE_FILE_FORMAT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutpu
 TEXT_CLASS = "org.apache.hadoop.io.Text"
 
 
+SNAPPY_CODEC = "org.apache.hadoop.io.compress.SnappyCodec"
+
+
 def sequence_file_sink(df: DataFrame, folder: str, key: str = "key", value: str = "value",
-                       codec: str = "org.apache.hadoop.io.compress.DefaultCodec") -> str:
-    """Writes (key, value) text pairs as block-compressed SequenceFiles.
+                       codec: str = SNAPPY_CODEC) -> str:
+    """Writes (key, value) text pairs as block-compressed SequenceFiles (Snappy by default).
 
     Spark has no DataFrame writer for this container, so the two string
     columns are handed to Hadoop's output format through the RDD API; the

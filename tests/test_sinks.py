@@ -90,6 +90,7 @@ def test_sequence_file_round_trip(spark, scratch):
         pos = head.index(b"org.apache.hadoop.io.Text", head.index(b"org.apache.hadoop.io.Text") + 1)
         flags = head[pos + len(b"org.apache.hadoop.io.Text"): pos + len(b"org.apache.hadoop.io.Text") + 2]
         assert flags == b"\x01\x01"
+        assert b"SnappyCodec" in head
     back = sorted(tuple(r) for r in sinks.read_sequence_file(spark, folder).collect())
     assert back == [("ip1", "123,24.6"), ("ip2", "5,2.5")]
     with pytest.raises(sinks.OutputExistsError):

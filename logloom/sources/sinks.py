@@ -92,10 +92,10 @@ def snappy_text_sink(df: DataFrame, prefix: str, sep: str = ",", stamp: str | No
     return delimited_sink(df, prefix, sep, stamp, columns, key, single_file, compression="snappy")
 
 
+# Hadoop classes of the SequenceFile export: output format, key and value
+# type, and the block codec.
 SEQUENCE_FILE_FORMAT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"
 TEXT_CLASS = "org.apache.hadoop.io.Text"
-
-
 SNAPPY_CODEC = "org.apache.hadoop.io.compress.SnappyCodec"
 
 

@@ -58,6 +58,29 @@ def _with(body: str) -> str:
     return "WITH " + REQUESTS_CTE + " " + body
 
 
+def java_double_sql(x: str) -> str:
+    """SQL rendering a non-negative DOUBLE as the report prints it.
+
+    DuckDB prints the same shortest digits, but in plain notation up to 1e16;
+    from ten million (and below 0.001) the report uses ``d.dddE<exponent>``.
+    """
+    s = f"CAST({x} AS VARCHAR)"
+    whole, frac = f"split_part({s}, '.', 1)", f"split_part({s}, '.', 2)"
+    big = f"rtrim({whole} || {frac}, '0')"
+    small = f"rtrim(ltrim({frac}, '0'), '0')"
+    mant = f"split_part({s}, 'e', 1)"
+    return (
+        f"(CASE WHEN {x} = 0 THEN '0.0' "
+        f"WHEN contains({s}, 'e') THEN (CASE WHEN contains({mant}, '.') THEN {mant} ELSE {mant} || '.0' END) "
+        f"|| 'E' || CAST(CAST(split_part({s}, 'e', 2) AS INTEGER) AS VARCHAR) "
+        f"WHEN {x} >= 10000000 THEN left({big}, 1) || '.' || coalesce(nullif(substr({big}, 2), ''), '0') "
+        f"|| 'E' || CAST(length({whole}) - 1 AS VARCHAR) "
+        f"WHEN {x} < 0.001 THEN left({small}, 1) || '.' || coalesce(nullif(substr({small}, 2), ''), '0') "
+        f"|| 'E-' || CAST(length({frac}) - length(ltrim({frac}, '0')) + 1 AS VARCHAR) "
+        f"WHEN contains({s}, '.') THEN {s} ELSE {s} || '.0' END)"
+    )
+
+
 PARSE_ACCESS_LOG_SQL = _with("SELECT line_id, " + ", ".join(_FIELDS) + " FROM parsed")
 
 REJECTED_LOG_LINES_SQL = (
@@ -169,6 +192,12 @@ CLIENT_ACTIVITY_SPAN_SQL = _with(
     "AS active_days, count(*) AS requests FROM timed GROUP BY ip"
 )
 
+TRAFFIC_REPORT_LINES_SQL = _with(
+    "SELECT ip, CAST(CAST(sum(bytes) AS BIGINT) AS VARCHAR) || ',' || "
+    + java_double_sql("CAST(sum(bytes) AS DOUBLE) / count(*)")
+    + " AS summary FROM requests GROUP BY ip"
+)
+
 MERGE_TRAFFIC_SQL = (
     "SELECT ip, CAST(sum(total_bytes) AS BIGINT) AS total_bytes, CAST(sum(requests) AS BIGINT) AS requests, "
     "CAST(sum(total_bytes) AS DOUBLE) / sum(requests) AS avg_bytes FROM traffic_partials GROUP BY ip"

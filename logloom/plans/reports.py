@@ -86,3 +86,8 @@ def word_count_upsert(spark: SparkSession, folder: str) -> DataFrame:
 # and the upserts the merge of stored and new rows.
 ACCESS_LOG_REPORT_SQL = access.TRAFFIC_BY_IP_SQL
 TRAFFIC_SUMMARY_UPSERT_SQL = access.TRAFFIC_SUMMARY_UPSERT_SQL
+
+# The report line is the client, a comma, then the traffic summary.
+DELIMITED_REPORT_SINK_SQL = "SELECT ip || ',' || summary AS line FROM (" + access.TRAFFIC_REPORT_LINES_SQL + ")"
+SNAPPY_TEXT_SINK_QUERY_SQL = DELIMITED_REPORT_SINK_SQL
+SEQUENCE_FILE_EXPORT_SQL = "SELECT ip AS key, summary AS value FROM (" + access.TRAFFIC_REPORT_LINES_SQL + ")"

@@ -14,7 +14,7 @@ PAIRS = [
     for module in (access, corpus)
     for name in dir(module)
     if name.endswith("_SQL") and name.isupper() and hasattr(module, name[:-4].lower())
-] + [("access_log_report", reports), ("traffic_summary_upsert", reports)]
+] + [(name[:-4].lower(), reports) for name in dir(reports) if name.endswith("_SQL") and name.isupper()]
 
 
 def _norm(row):

@@ -198,6 +198,23 @@ TRAFFIC_REPORT_LINES_SQL = _with(
     + " AS summary FROM requests GROUP BY ip"
 )
 
+_FIELDS3 = "^" + NOT_WS + "+ " + NOT_WS + "+ " + NOT_WS + "+ "
+REJECTION_REASONS_SQL = (
+    "SELECT server, CAST(received_at AS DATE) AS day, CASE "
+    "WHEN value IS NULL THEN 'null' "
+    f"WHEN regexp_full_match(value, '{WS}*') THEN 'empty' "
+    f"WHEN regexp_matches(value, '{WS}$') THEN 'trailing_blank' "
+    "WHEN NOT regexp_matches(value, '^ip[0-9]+ ') THEN 'client_not_ipN' "
+    f"WHEN regexp_matches(value, '{_FIELDS3}') AND NOT regexp_matches(value, "
+    f"'{_FIELDS3}\\[[A-Za-z0-9_:/]+{WS}[+-][0-9]{{4}}\\] ') THEN 'bad_time' "
+    f"WHEN regexp_matches(value, '{_FIELDS3}\\[[^\\]]*\\] ') AND NOT regexp_matches(value, "
+    f"'{_FIELDS3}\\[[^\\]]*\\] \"{NOT_EOL}+?\" [0-9]{{3}} ') THEN 'bad_request' "
+    "WHEN regexp_matches(value, '[^\"]$') THEN 'truncated' "
+    "WHEN regexp_matches(value, '\"(\"|[^\"]*\"[^\"]*)\"$|\"\"$') THEN 'bad_agent' "
+    "ELSE 'other' END AS reason, count(*) AS lines FROM access_log "
+    f"WHERE NOT coalesce(regexp_full_match(value, '{LOG_LINE_RE2}'), false) GROUP BY 1, 2, 3"
+)
+
 MERGE_TRAFFIC_SQL = (
     "SELECT ip, CAST(sum(total_bytes) AS BIGINT) AS total_bytes, CAST(sum(requests) AS BIGINT) AS requests, "
     "CAST(sum(total_bytes) AS DOUBLE) / sum(requests) AS avg_bytes FROM traffic_partials GROUP BY ip"

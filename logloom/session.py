@@ -20,7 +20,9 @@ def build_session(app_name: str = "logloom", master: str | None = None, shuffle_
     """A session with the settings these jobs are designed for.
 
     Adaptive execution coalesces small shuffle partitions and splits skewed
-    ones at run time; times are read and printed in UTC.
+    ones at run time; times are read and printed in UTC.  For very large
+    inputs pass ``shuffle_partitions`` generously (about input bytes / 128 MB);
+    adaptive execution merges the ones that turn out small.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -28,6 +30,9 @@ def build_session(app_name: str = "logloom", master: str | None = None, shuffle_
     conf = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        # Coalesce shuffle partitions to the advisory size rather than to the
+        # core count, so partitions stay a few tens of MB at any data size.
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",

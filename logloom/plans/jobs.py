@@ -10,7 +10,9 @@
   write ``token<TAB>count`` lines ordered by token to ``PREFIX<epoch ms>``.
 
 INPUT is a Parquet table with a ``value`` column (and ``line_id`` for the log
-job) or, with ``--text``, plain or compressed text files.  An existing output
+job) or, with ``--text``, plain or compressed text files.  ``--part-files``
+writes ordered part files (sorted across and within files) instead of one
+file, so no single task writes the whole report.  An existing output
 folder is refused.  The process exits with status 1 when a job fails.
 """
 
@@ -55,7 +57,7 @@ def _read_lines(spark: SparkSession, path: str, as_text: bool, keep: list[str])
 
 
 def access_log_report(spark: SparkSession, input_path: str, prefix: str, stamp: str | None = None,
-                      as_text: bool = False) -> AccessLogReport:
+                      as_text: bool = False, single_file: bool = True) -> AccessLogReport:
     """Runs the access-log job; see the module docstring for its outputs.
 
     One scan aggregates the lines by (accepted, ip, browser family); that
@@ -86,7 +88,7 @@ def access_log_report(spark: SparkSession, input_path: str, prefix: str, stamp:
     rejected_in_summary = sum(r["n"] for r in totals if not r["ok"])
 
     delimited_sink(traffic, folder, sep=",", stamp="", columns=["ip", "total_bytes", "avg_bytes"],
-                   key=["ip"], single_file=True)
+                   key=["ip"], single_file=single_file)
     delimited_sink(browsers, browsers_folder, sep=":", stamp="", key=["browser"], single_file=True)
 
     logs.rejected_lines(lines).select("line_id", "value").write.mode("errorifexists").parquet(rejected_folder)
@@ -101,9 +103,10 @@ def access_log_report(spark: SparkSession, input_path: str, prefix: str, stamp:
     return AccessLogReport(folder, browsers_folder, rejected_folder, n_lines, accepted, n_rejected, traffic, browsers)
 
 
-def _count_report(spark: SparkSession, counts: DataFrame, key: str, prefix: str, stamp: str | None) -> tuple[str, DataFrame]:
+def _count_report(spark: SparkSession, counts: DataFrame, key: str, prefix: str, stamp: str | None,
+                  single_file: bool) -> tuple[str, DataFrame]:
     folder = delimited_sink(counts, prefix, sep="\t", stamp=stamp if stamp is not None else epoch_millis_stamp(),
-                            columns=[key, "occurrences"], key=[key], single_file=True)
+                            columns=[key, "occurrences"], key=[key], single_file=single_file)
     # Tokens hold no tab, CR or LF, so each written line splits back exactly
     # at its last tab.
     count = F.substring_index(F.col("value"), "\t", -1)
@@ -115,17 +118,17 @@ def _count_report(spark: SparkSession, counts: DataFrame, key: str, prefix: str,
 
 
 def word_count_report(spark: SparkSession, input_path: str, prefix: str, stamp: str | None = None,
-                      as_text: bool = False) -> tuple[str, DataFrame]:
+                      as_text: bool = False, single_file: bool = True) -> tuple[str, DataFrame]:
     """Runs the word-count job; returns the folder and the counts read back."""
     lines = _read_lines(spark, input_path, as_text, [])
-    return _count_report(spark, text.word_count(lines), "word", prefix, stamp)
+    return _count_report(spark, text.word_count(lines), "word", prefix, stamp, single_file)
 
 
 def number_count_report(spark: SparkSession, input_path: str, prefix: str, stamp: str | None = None,
-                        as_text: bool = False) -> tuple[str, DataFrame]:
+                        as_text: bool = False, single_file: bool = True) -> tuple[str, DataFrame]:
     """Runs the number-count job; returns the folder and the counts read back."""
     lines = _read_lines(spark, input_path, as_text, [])
-    return _count_report(spark, text.number_count(lines), "number", prefix, stamp)
+    return _count_report(spark, text.number_count(lines), "number", prefix, stamp, single_file)
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -134,19 +137,22 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("input")
     parser.add_argument("prefix")
     parser.add_argument("--text", action="store_true", help="input is text files, not a Parquet table")
+    parser.add_argument("--part-files", action="store_true",
+                        help="write ordered part files instead of one report file")
     args = parser.parse_args(argv)
+    single = not args.part_files
     existing = SparkSession.getActiveSession()
     spark = build_session(app_name=args.job)
     try:
         if args.job == "access-log-report":
-            rep = access_log_report(spark, args.input, args.prefix, as_text=args.text)
+            rep = access_log_report(spark, args.input, args.prefix, as_text=args.text, single_file=single)
             for row in rep.browsers.orderBy("browser").toLocalIterator():
                 print(f"{row['browser']}:{row['requests']}")
             print(f"report: {rep.folder}")
         elif args.job == "word-count-report":
-            print(f"report: {word_count_report(spark, args.input, args.prefix, as_text=args.text)[0]}")
+            print(f"report: {word_count_report(spark, args.input, args.prefix, as_text=args.text, single_file=single)[0]}")
         else:
-            print(f"report: {number_count_report(spark, args.input, args.prefix, as_text=args.text)[0]}")
+            print(f"report: {number_count_report(spark, args.input, args.prefix, as_text=args.text, single_file=single)[0]}")
     except Exception as exc:
         print(f"{args.job} failed: {exc}", file=sys.stderr)
         return 1

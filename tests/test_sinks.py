@@ -142,3 +142,18 @@ def test_access_log_job_outputs_and_reconciles(spark, scratch, data_dir):
 
 def test_job_command_fails_with_status(scratch):
     assert jobs.main(["word-count-report", os.path.join(scratch, "missing"), os.path.join(scratch, "out"), "--text"]) == 1
+
+
+def test_job_part_files_are_ordered(spark, scratch):
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    with open(os.path.join(src, "t.txt"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(f"w{i:04d} w{(i * 37) % 500:04d}" for i in range(500)) + "\n")
+    folder, back = jobs.word_count_report(spark, src, os.path.join(scratch, "wc-"), stamp="1", as_text=True,
+                                          single_file=False)
+    words = []
+    for f in _files(folder):
+        with open(f, encoding="utf-8") as fh:
+            words.extend(line.split("\t")[0] for line in fh.read().splitlines())
+    assert words == sorted(words) and len(words) == 500
+    assert back.count() == 500

@@ -26,14 +26,16 @@ def parse_access_log(
     ``keep`` lists input columns carried to the output (default: all but
     ``value``); ``fields`` selects which of the nine fields to extract
     (default: all, in line order).  The line is matched against the grammar
-    once for the test and once for the fields (see ``packed_fields``).
+    once, for the test and the fields together (see ``packed_fields``).
     """
     keep = [c for c in lines.columns if c != value] if keep is None else list(keep)
     wanted = lx.FIELD_NAMES if fields is None else list(fields)
     v = F.col(value)
-    staged = lines.select(*keep, v.alias("_value"), lx.packed_fields(v, wanted).alias("_packed")).filter(
-        F.col("_packed") != F.col("_value")
-    )
+    # The one-element inline makes the match a generated column: the
+    # acceptance filter stays above it instead of being copied below the
+    # projection, so each line is matched once.
+    packed = F.struct(v.alias("_value"), lx.packed_fields(v, wanted).alias("_packed"))
+    staged = lines.select(*keep, F.inline(F.array(packed))).filter(F.col("_packed") != F.col("_value"))
     exprs = lx.unpack_fields(F.col("_packed"), wanted)
     return staged.select(*keep, *[exprs[f].alias(f) for f in wanted])
 

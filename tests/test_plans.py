@@ -47,3 +47,9 @@ def test_word_count_reads_only_the_text(spark, data_dir):
 def test_dedup_limits_copies_before_the_shuffle(spark, data_dir):
     plan = access.dedup_log_lines(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().sparkPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_row_level_parse_matches_once(spark, data_dir):
+    df = access.parse_access_log(spark, f"{data_dir}/sf0.001")
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"regexp_replace\(value", plan)) == 1

@@ -45,11 +45,6 @@ def rejected_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     return lines.filter(~lx.is_log_line(F.col(value)))
 
 
-def with_line_status(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Adds ``accepted`` (boolean) to every line, for reconciliation counts."""
-    return lines.withColumn("accepted", lx.is_log_line(F.col(value)))
-
-
 def with_response_bytes(requests: DataFrame, raw: str = "bytes_raw", out: str = "bytes") -> DataFrame:
     """Adds the byte count of the size field (0 when it is not plain digits)."""
     return requests.withColumn(out, fx.response_bytes(F.col(raw)))

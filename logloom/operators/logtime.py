@@ -34,6 +34,18 @@ def hourly_traffic_by_ip(timed: DataFrame) -> DataFrame:
     ).filter(F.col("requests") > 0)
 
 
+def client_hourly_profile(timed: DataFrame) -> DataFrame:
+    """Requests and bytes per client per UTC hour of the day (0 to 23).
+
+    A client whose requests cluster in a few hours of every day runs on a
+    schedule; crawlers and batch fetchers show up this way.
+    """
+    return timed.groupBy("ip", F.hour("log_time").alias("hour_of_day")).agg(
+        _timed_count().alias("requests"),
+        F.sum("bytes").cast("bigint").alias("total_bytes"),
+    ).filter(F.col("requests") > 0)
+
+
 def daily_traffic_by_server(timed: DataFrame) -> DataFrame:
     """Requests, bytes and distinct clients per (server, UTC day)."""
     return timed.groupBy("server", F.to_date("log_time").alias("day")).agg(

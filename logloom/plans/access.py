@@ -215,6 +215,11 @@ REJECTION_REASONS_SQL = (
     f"WHERE NOT coalesce(regexp_full_match(value, '{LOG_LINE_RE2}'), false) GROUP BY 1, 2, 3"
 )
 
+CLIENT_HOURLY_PROFILE_SQL = _with(
+    "SELECT ip, CAST(hour(log_time) AS INTEGER) AS hour_of_day, count(*) AS requests, "
+    "CAST(sum(bytes) AS BIGINT) AS total_bytes FROM timed GROUP BY 1, 2"
+)
+
 MERGE_TRAFFIC_SQL = (
     "SELECT ip, CAST(sum(total_bytes) AS BIGINT) AS total_bytes, CAST(sum(requests) AS BIGINT) AS requests, "
     "CAST(sum(total_bytes) AS DOUBLE) / sum(requests) AS avg_bytes FROM traffic_partials GROUP BY ip"
@@ -427,3 +432,8 @@ def client_traffic_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def rejection_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantined lines per server, arrival day and first rule they break."""
     return logs.rejection_reasons(_log(spark, folder, "server", "received_at", "value"))
+
+
+def client_hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests and bytes per client per UTC hour of the day."""
+    return logtime.client_hourly_profile(_timed(spark, folder))

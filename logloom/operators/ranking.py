@@ -9,6 +9,19 @@ from pyspark.sql import functions as F
 _ROW_BITS = 33
 
 
+def sorted_report(df: DataFrame, key: list[Column], single_file: bool = False) -> DataFrame:
+    """Orders a whole result by ``key`` (binary order: UTF-8 byte order for text).
+
+    With ``single_file`` the rows go to one task after aggregation and are
+    sorted there, for a report that must be one file (the aggregation itself
+    stays parallel).  Otherwise the sort is distributed by range: partitions
+    are ordered among themselves and inside, and no task sees all rows.
+    """
+    if single_file:
+        return df.repartition(1).sortWithinPartitions(*key)
+    return df.orderBy(*key)
+
+
 def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Sorts a whole table and numbers its rows 1, 2, ... in that order.
 

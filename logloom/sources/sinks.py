@@ -9,10 +9,11 @@ from __future__ import annotations
 import datetime as _dt
 import time as _time
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions.render import delimited_line
+from logloom.operators.ranking import sorted_report
 from logloom.session import path_exists
 
 
@@ -41,18 +42,6 @@ def render_lines(df: DataFrame, columns: list[str], sep: str) -> DataFrame:
     return df.select(delimited_line([F.col(c) for c in columns], sep).alias("value"))
 
 
-def ordered_for_report(df: DataFrame, key: list[Column], single_file: bool) -> DataFrame:
-    """Orders a result for writing.
-
-    With ``single_file`` the rows go to one task after aggregation and are
-    sorted there (the final aggregation itself stays parallel).  Otherwise the
-    sort is distributed: part files are ordered among themselves and inside.
-    """
-    if single_file:
-        return df.repartition(1).sortWithinPartitions(*key)
-    return df.orderBy(*key)
-
-
 def delimited_sink(
     df: DataFrame,
     prefix: str,
@@ -75,7 +64,7 @@ def delimited_sink(
     columns = columns or df.columns
     staged = df
     if key:
-        staged = ordered_for_report(df, [F.col(k) for k in key], single_file)
+        staged = sorted_report(df, [F.col(k) for k in key], single_file)
     elif single_file:
         staged = df.repartition(1)
     writer = render_lines(staged, columns, sep).write.mode("errorifexists")

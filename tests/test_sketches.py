@@ -18,11 +18,16 @@ def test_approx_distinct_within_bound(spark, data_dir):
 
 
 def test_approx_distinct_by_server(spark, data_dir):
+    from logloom.operators import logs
+
     folder = f"{data_dir}/odd"
     est = {r.server: r.clients_estimate for r in access.approx_distinct_clients_by_server(spark, folder).collect()}
-    exact = {r.server: r.clients for r in access.daily_traffic_by_server(spark, folder).groupBy("server").agg(
-        F.lit(0).alias("clients")).collect()}
-    assert set(est) >= set(exact)
+    lines = spark.read.parquet(f"{folder}/access_log.parquet").select("server", "value")
+    parsed = logs.parse_access_log(lines, keep=["server"], fields=["ip"])
+    exact = {r.server: r.n for r in parsed.groupBy("server").agg(F.countDistinct("ip").alias("n")).collect()}
+    assert set(est) == set(exact)
+    for server, n in exact.items():
+        assert abs(est[server] - n) <= 0.05 * n
 
 
 def test_heavy_hitters_bounds(spark):

@@ -15,6 +15,7 @@ from logloom.functions import fields as fx
 from logloom.functions import logline as lx
 from logloom.functions.render import average, traffic_summary
 
+
 def parse_access_log(
     lines: DataFrame,
     value: str = "value",

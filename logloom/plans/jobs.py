@@ -150,9 +150,11 @@ def main(argv: list[str] | None = None) -> int:
                 print(f"{row['browser']}:{row['requests']}")
             print(f"report: {rep.folder}")
         elif args.job == "word-count-report":
-            print(f"report: {word_count_report(spark, args.input, args.prefix, as_text=args.text, single_file=single)[0]}")
+            folder, _ = word_count_report(spark, args.input, args.prefix, as_text=args.text, single_file=single)
+            print(f"report: {folder}")
         else:
-            print(f"report: {number_count_report(spark, args.input, args.prefix, as_text=args.text, single_file=single)[0]}")
+            folder, _ = number_count_report(spark, args.input, args.prefix, as_text=args.text, single_file=single)
+            print(f"report: {folder}")
     except Exception as exc:
         print(f"{args.job} failed: {exc}", file=sys.stderr)
         return 1

@@ -44,7 +44,9 @@ def snappy_text_sink_query(spark: SparkSession, folder: str) -> DataFrame:
 def sequence_file_export(spark: SparkSession, folder: str) -> DataFrame:
     """Exports ``ip -> total,average`` as block-compressed SequenceFiles; reads them back."""
     traffic = access.traffic_by_ip(spark, folder)
-    pairs = traffic.select(F.col("ip").alias("key"), traffic_summary(F.col("total_bytes"), F.col("avg_bytes")).alias("value"))
+    pairs = traffic.select(
+        F.col("ip").alias("key"), traffic_summary(F.col("total_bytes"), F.col("avg_bytes")).alias("value")
+    )
     out = sequence_file_sink(pairs, scratch_path(spark, "seqfile"))
     return read_sequence_file(spark, out)
 

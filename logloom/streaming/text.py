@@ -20,18 +20,21 @@ def number_count_updates(lines: DataFrame, col: str = "value") -> DataFrame:
     return text.number_count(lines.select(col), col)
 
 
-def _start(updates: DataFrame, key: str, table: VersionedTable, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+def _start(updates: DataFrame, key: str, table: VersionedTable, checkpoint: str,
+           trigger: dict | None) -> StreamingQuery:
     return (
         updates.writeStream.outputMode("update").foreachBatch(keyed_table_writer(table, [key]))
         .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
     )
 
 
-def start_word_count(lines: DataFrame, table: VersionedTable, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_word_count(lines: DataFrame, table: VersionedTable, checkpoint: str,
+                     trigger: dict | None = None) -> StreamingQuery:
     """Keeps the word frequency table current after every micro-batch."""
     return _start(word_count_updates(lines), "word", table, checkpoint, trigger)
 
 
-def start_number_count(lines: DataFrame, table: VersionedTable, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_number_count(lines: DataFrame, table: VersionedTable, checkpoint: str,
+                       trigger: dict | None = None) -> StreamingQuery:
     """Keeps the number frequency table current after every micro-batch."""
     return _start(number_count_updates(lines), "number", table, checkpoint, trigger)

@@ -13,7 +13,8 @@ LINE = (
 
 def _traffic(spark, ip, size):
     lines = spark.createDataFrame([(LINE.format(ip=ip, size=size),)], "value string")
-    return [tuple(r) for r in logs.traffic_by_ip(logs.requests_table(lines)).select("ip", "total_bytes", "requests").collect()]
+    traffic = logs.traffic_by_ip(logs.requests_table(lines))
+    return [tuple(r) for r in traffic.select("ip", "total_bytes", "requests").collect()]
 
 
 def test_size_counts(spark):

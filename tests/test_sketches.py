@@ -73,3 +73,13 @@ def test_quantiles_positions(spark, data_dir):
         assert positions and min(abs(p - target) for p in positions) <= 0.01 * n
         assert prev is None or r.bytes >= prev
         prev = r.bytes
+
+
+def test_clusters_assign_every_client_once(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    clusters = access.client_traffic_clusters(spark, folder)
+    rows = clusters.collect()
+    ips = [r.ip for r in rows]
+    assert len(ips) == len(set(ips)) == access.traffic_by_ip(spark, folder).count()
+    assert {r.cluster for r in rows} <= set(range(4))
+    assert all(r.distance >= 0 for r in rows) and rows[0].iterations >= 1

@@ -83,3 +83,15 @@ def test_clusters_assign_every_client_once(spark, data_dir):
     assert len(ips) == len(set(ips)) == access.traffic_by_ip(spark, folder).count()
     assert {r.cluster for r in rows} <= set(range(4))
     assert all(r.distance >= 0 for r in rows) and rows[0].iterations >= 1
+
+
+def test_heavy_hitter_words_on_corpus(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    counts = {r.word: r.occurrences for r in corpus.word_count(spark, folder).collect()}
+    n = sum(counts.values())
+    out = {r.word: r.occurrences_estimate for r in corpus.approx_heavy_hitter_words(spark, folder).collect()}
+    for word, c in counts.items():
+        if c >= 0.001 * n:
+            assert word in out and abs(out[word] - c) <= 0.0001 * n
+        if c < 0.0005 * n:
+            assert word not in out

@@ -15,6 +15,10 @@ def text_scan(spark: SparkSession, path: str, repair_utf8: bool = True) -> DataF
     with ``_`` or ``.`` are skipped.  With ``repair_utf8`` invalid byte
     sequences become U+FFFD, as a UTF-8 decoder would read them, so two
     different broken bytes do not make two different keys.
+
+    Plain text splits into many tasks per file; a gzip file cannot be split
+    and is read by one task, so large inputs should come as many files or in
+    a splittable codec such as bzip2.
     """
     lines = spark.read.text(path)
     if repair_utf8:

@@ -157,3 +157,16 @@ def test_job_part_files_are_ordered(spark, scratch):
             words.extend(line.split("\t")[0] for line in fh.read().splitlines())
     assert words == sorted(words) and len(words) == 500
     assert back.count() == 500
+
+
+def test_text_scan_repairs_invalid_utf8(spark, scratch):
+    from logloom.operators import text
+
+    d = os.path.join(scratch, "bad")
+    os.makedirs(d)
+    # Made-up corrupted text for the test: two different invalid bytes.
+    with open(os.path.join(d, "a.txt"), "wb") as fh:
+        fh.write(b"ab\xff cd\nab\xfe\n")
+    lines = text_scan(spark, d)
+    counts = {r.word: r.occurrences for r in text.word_count(lines).collect()}
+    assert counts == {"ab�": 2, "cd": 1}

@@ -169,4 +169,4 @@ def test_text_scan_repairs_invalid_utf8(spark, scratch):
         fh.write(b"ab\xff cd\nab\xfe\n")
     lines = text_scan(spark, d)
     counts = {r.word: r.occurrences for r in text.word_count(lines).collect()}
-    assert counts == {"ab�": 2, "cd": 1}
+    assert counts == {"ab\ufffd": 2, "cd": 1}

@@ -22,6 +22,7 @@ import argparse
 import sys
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,11 +61,12 @@ def access_log_report(spark: SparkSession, input_path: str, prefix: str, stamp:
                       as_text: bool = False, single_file: bool = True) -> AccessLogReport:
     """Runs the access-log job; see the module docstring for its outputs.
 
-    One scan aggregates the lines by (accepted, ip, browser family); that
-    summary is far smaller than the input and is checkpointed, and both the
-    client report and the family counts roll up from it.  A second scan
-    writes the quarantine table; the lines read and the quarantined lines
-    are then counted and reconciled with the summary.
+    The input is read and matched once, into slim rows kept on executor disk
+    (lost parts are recomputed from the input).  From them come the summary
+    by (accepted, ip, browser family), far smaller than the input and
+    checkpointed, from which the client report and the family counts roll up,
+    and the quarantine table.  The lines read and the quarantined lines are
+    then counted and reconciled with the summary.
     """
     folder = prefix + (stamp if stamp is not None else local_time_stamp())
     browsers_folder, rejected_folder = folder + "_browsers", folder + "_rejected"
@@ -73,13 +75,26 @@ def access_log_report(spark: SparkSession, input_path: str, prefix: str, stamp:
             raise OutputExistsError(f"output folder exists: {f}")
     checkpoint_dir(spark)
     lines = _read_lines(spark, input_path, as_text, ["line_id"])
-    staged = logs.line_fields(lines, fields=("ip", "bytes_raw"), browser=True)
-    summary = (
-        staged.select(F.col("accepted").alias("ok"), "ip", "browser", F.coalesce("bytes", F.lit(0)).alias("bytes"))
-        .groupBy("ok", "ip", "browser")
-        .agg(F.count(F.lit(1)).alias("requests"), F.sum("bytes").cast("bigint").alias("total_bytes"))
-        .checkpoint(eager=True)
-    )
+    parsed = logs.line_fields(lines, fields=("ip", "bytes_raw"), keep=["line_id", "value"], browser=True)
+    rejected = ~F.col("accepted")
+    # One parse of the input yields a slim row per line: client, family and
+    # bytes for accepted lines, id and raw text only for rejected ones.  Both
+    # outputs are derived from it, so the input is read and matched once.
+    slim = parsed.select(
+        "accepted", "ip", "browser", F.coalesce("bytes", F.lit(0)).alias("bytes"),
+        F.when(rejected, F.col("line_id")).alias("line_id"), F.when(rejected, F.col("value")).alias("value"),
+    ).persist(StorageLevel.DISK_ONLY)
+    try:
+        summary = (
+            slim.groupBy(F.col("accepted").alias("ok"), "ip", "browser")
+            .agg(F.count(F.lit(1)).alias("requests"), F.sum("bytes").cast("bigint").alias("total_bytes"))
+            .checkpoint(eager=True)
+        )
+        slim.filter(~F.col("accepted")).select("line_id", "value").write.mode("errorifexists").parquet(
+            rejected_folder
+        )
+    finally:
+        slim.unpersist()
     accepted_summary = summary.filter(F.col("ok")).drop("ok")
     traffic = logs.traffic_from_ip_browser(accepted_summary)
     browsers = logs.browsers_from_ip_browser(accepted_summary)
@@ -91,14 +106,13 @@ def access_log_report(spark: SparkSession, input_path: str, prefix: str, stamp:
                    key=["ip"], single_file=single_file)
     delimited_sink(browsers, browsers_folder, sep=":", stamp="", key=["browser"], single_file=True)
 
-    logs.rejected_lines(lines).select("line_id", "value").write.mode("errorifexists").parquet(rejected_folder)
     # Both counts come cheaply: Parquet keeps row counts in its footers.
     n_lines = lines.count()
     n_rejected = spark.read.parquet(rejected_folder).count()
     if accepted + n_rejected != n_lines or n_rejected != rejected_in_summary:
         raise ReconciliationError(
             f"lines read {n_lines} != accepted {accepted} + rejected {n_rejected} "
-            f"(first pass rejected {rejected_in_summary})"
+            f"(summary rejected {rejected_in_summary})"
         )
     return AccessLogReport(folder, browsers_folder, rejected_folder, n_lines, accepted, n_rejected, traffic, browsers)
 

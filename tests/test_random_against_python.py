@@ -103,3 +103,43 @@ def test_line_grammar_matches_python(spark):
     expected = {i: LINE.fullmatch(s).groups() for i, s in enumerate(lines) if LINE.fullmatch(s)}
     assert got == expected
     assert 50 < len(expected) < 600
+
+
+MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
+
+
+def py_log_time(raw):
+    import datetime as dt
+
+    m = re.fullmatch(
+        r"([0-9]{2})/(" + "|".join(MONTHS) + r")/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2})"
+        f"[{re.escape(WS)}]([+-])([0-9]{{2}})([0-9]{{2}})",
+        raw,
+    )
+    if not m:
+        return None
+    d, mon, y, hh, mi, ss, sign, oh, om = m.groups()
+    if int(ss) > 59 or int(oh) > 18 or int(om) > 59:
+        return None
+    try:
+        local = dt.datetime(int(y), MONTHS.index(mon) + 1, int(d), int(hh), int(mi), int(ss))
+    except ValueError:
+        return None
+    offset = dt.timedelta(minutes=int(oh) * 60 + int(om))
+    return local - offset if sign == "+" else local + offset
+
+
+def test_log_time_matches_python(spark):
+    from logloom.functions import log_time_utc
+
+    rng = random.Random(5)
+    raws = []
+    for _ in range(500):
+        raws.append(
+            f"{rng.randint(0, 32):02d}/{rng.choice(MONTHS + ['nov', 'Sept', 'Xyz'])}/{rng.choice([2024, 2026, 1900])}:"
+            f"{rng.randint(0, 25):02d}:{rng.randint(0, 61):02d}:{rng.randint(0, 61):02d}"
+            f"{rng.choice([' ', '\t', '\x0b', '  ', ''])}{rng.choice('+-')}{rng.randint(0, 20):02d}{rng.randint(0, 61):02d}"
+        )
+    got = _eval(spark, raws, log_time_utc)
+    assert got == [py_log_time(r) for r in raws]
+    assert sum(g is not None for g in got) > 50

@@ -143,3 +143,39 @@ def test_log_time_matches_python(spark):
     got = _eval(spark, raws, log_time_utc)
     assert got == [py_log_time(r) for r in raws]
     assert sum(g is not None for g in got) > 50
+
+
+def py_sessions(rows, gap_s=1800):
+    by_ip = {}
+    for ip, t, b in rows:
+        by_ip.setdefault(ip, []).append((t, b))
+    out = []
+    for ip, items in by_ip.items():
+        items.sort()
+        start = prev = items[0][0]
+        n, total = 0, 0
+        for t, b in items:
+            if (t - prev).total_seconds() > gap_s:
+                out.append((ip, start, prev, n, total))
+                start, n, total = t, 0, 0
+            n, total, prev = n + 1, total + b, t
+        out.append((ip, start, prev, n, total))
+    return sorted(out)
+
+
+def test_sessions_match_python(spark):
+    import datetime as dt
+
+    from logloom.operators.logtime import client_sessions
+
+    rng = random.Random(6)
+    rows = []
+    for ip in ["ip1", "ip2", "ip3"]:
+        t = dt.datetime(2026, 11, 1, 0, rng.randint(0, 59), rng.randint(0, 59))
+        for _ in range(300):
+            rows.append((ip, t, rng.randint(0, 1000)))
+            step = rng.choice([0, 1, 1799, 1800, 1801, 600, 3599, 3600, 7200, 29])
+            t = t + dt.timedelta(seconds=step)
+    df = spark.createDataFrame(rows, "ip string, log_time timestamp_ntz, bytes long")
+    got = sorted(tuple(r) for r in client_sessions(df).collect())
+    assert got == py_sessions(rows)

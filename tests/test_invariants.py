@@ -83,3 +83,12 @@ def test_sessions_split_hot_client_across_hours(spark):
         ("2026-11-01 00:50:00", "2026-11-01 01:40:00", 3),
         ("2026-11-01 02:10:01", "2026-11-01 02:40:01", 3),
     ]
+
+
+def test_positions_across_many_partitions(spark):
+    from logloom.operators.ranking import with_position
+
+    df = spark.range(0, 5000).select(F.format_string("w%05d", (F.col("id") * 7919) % 5000).alias("word"))
+    rows = with_position(df.repartition(13), [F.col("word").asc()]).collect()
+    assert [r.position for r in rows] == list(range(1, 5001))
+    assert [r.word for r in rows] == sorted(r.word for r in rows)

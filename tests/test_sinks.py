@@ -170,3 +170,12 @@ def test_text_scan_repairs_invalid_utf8(spark, scratch):
     lines = text_scan(spark, d)
     counts = {r.word: r.occurrences for r in text.word_count(lines).collect()}
     assert counts == {"ab\ufffd": 2, "cd": 1}
+
+
+def test_job_command_succeeds(scratch):
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    with open(os.path.join(src, "t.txt"), "w", encoding="utf-8") as fh:
+        fh.write("-1 2 2\n")
+    assert jobs.main(["number-count-report", src, os.path.join(scratch, "n-"), "--text"]) == 0
+    assert any(name.startswith("n-") for name in os.listdir(scratch))

@@ -49,12 +49,10 @@ class AccessLogReport:
 
 
 def _read_lines(spark: SparkSession, path: str, as_text: bool, keep: list[str]) -> DataFrame:
-    if as_text:
-        lines = text_scan(spark, path)
-        for c in keep:
-            lines = lines.withColumn(c, F.lit(None).cast("bigint"))
-        return lines.select(*keep, "value")
-    return spark.read.parquet(path).select(*keep, "value")
+    """The input lines with the ``keep`` id columns (null where the input has none)."""
+    lines = text_scan(spark, path) if as_text else spark.read.parquet(path)
+    ids = [F.col(c) if c in lines.columns else F.lit(None).cast("bigint").alias(c) for c in keep]
+    return lines.select(*ids, "value")
 
 
 def access_log_report(spark: SparkSession, input_path: str, prefix: str, stamp: str | None = None,

@@ -14,6 +14,7 @@ from tests.conftest import java_double
 
 
 def _traffic(spark):
+    # Made-up client traffic for the test.
     rows = [("ip2", 5, 2), ("ip10", 10000000, 1), ("ip1", 123, 5), ("ip1x", 0, 1)]
     df = spark.createDataFrame(rows, "ip string, total_bytes long, requests long")
     return df.withColumn("avg_bytes", F.col("total_bytes") / F.col("requests"))

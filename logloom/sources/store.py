@@ -46,6 +46,7 @@ class Version:
     parts: list[str]
     applied: list[Applied] = field(default_factory=list)
     batch_id: int | None = None
+    meta: dict = field(default_factory=dict)
 
 
 class CommitConflict(RuntimeError):
@@ -85,7 +86,7 @@ class VersionedTable:
             stream.close()
         data = json.loads("\n".join(lines))
         applied = [Applied(a["path"], a.get("low"), a.get("high")) for a in data["applied"]]
-        return Version(data["version"], list(data["parts"]), applied, data.get("batch_id"))
+        return Version(data["version"], list(data["parts"]), applied, data.get("batch_id"), data.get("meta", {}))
 
     def read(self) -> DataFrame | None:
         """The rows of the current version, or None for an empty table."""
@@ -111,7 +112,7 @@ class VersionedTable:
         return None if cur is None else cur.batch_id
 
     def _commit(self, rows: DataFrame | None, applied: DataFrame | None, append: bool,
-                batch_id: int | None) -> Version:
+                batch_id: int | None, meta: dict | None = None) -> Version:
         cur = self.current()
         number = 1 if cur is None else cur.version + 1
         base = f"{self.path}/v{number:06d}-{uuid.uuid4().hex}"
@@ -130,11 +131,14 @@ class VersionedTable:
             applied_paths.append(Applied(f"{base}/applied", low, high))
         if batch_id is None and cur is not None:
             batch_id = cur.batch_id
+        if meta is None:
+            meta = {} if cur is None else dict(cur.meta)
         payload = json.dumps({
             "version": number,
             "parts": parts,
             "applied": [{"path": a.path, "low": a.low, "high": a.high} for a in applied_paths],
             "batch_id": batch_id,
+            "meta": meta,
         })
         try:
             out = self._fs.create(self._manifest(number), False)
@@ -144,12 +148,18 @@ class VersionedTable:
             out.write(bytearray(payload.encode("utf-8")))
         finally:
             out.close()
-        return Version(number, parts, applied_paths, batch_id)
+        return Version(number, parts, applied_paths, batch_id, meta)
 
-    def replace(self, rows: DataFrame, applied: DataFrame | None = None, batch_id: int | None = None) -> Version:
+    def replace(self, rows: DataFrame, applied: DataFrame | None = None, batch_id: int | None = None,
+                meta: dict | None = None) -> Version:
         """Commits a version whose rows are exactly ``rows``."""
-        return self._commit(rows, applied, append=False, batch_id=batch_id)
+        return self._commit(rows, applied, append=False, batch_id=batch_id, meta=meta)
 
-    def append(self, rows: DataFrame, applied: DataFrame | None = None, batch_id: int | None = None) -> Version:
-        """Commits a version holding the current rows plus ``rows``."""
-        return self._commit(rows, applied, append=True, batch_id=batch_id)
+    def append(self, rows: DataFrame, applied: DataFrame | None = None, batch_id: int | None = None,
+               meta: dict | None = None) -> Version:
+        """Commits a version holding the current rows plus ``rows``.
+
+        ``meta`` is a small JSON-able dict kept with the version (the previous
+        version's is carried over when none is given).
+        """
+        return self._commit(rows, applied, append=True, batch_id=batch_id, meta=meta)

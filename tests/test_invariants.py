@@ -92,3 +92,20 @@ def test_positions_across_many_partitions(spark):
     rows = with_position(df.repartition(13), [F.col("word").asc()]).collect()
     assert [r.position for r in rows] == list(range(1, 5001))
     assert [r.word for r in rows] == sorted(r.word for r in rows)
+
+
+def test_time_reports_ignore_session_time_zone(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for tz in ["UTC", "Asia/Kolkata", "America/Los_Angeles"]:
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            results.append((
+                sorted(tuple(r) for r in access.hourly_traffic_by_ip(spark, folder).collect()),
+                sorted(tuple(r) for r in access.client_sessions(spark, folder).collect()),
+                sorted(tuple(r) for r in access.daily_traffic_by_server(spark, folder).collect()),
+            ))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1] == results[2]

@@ -41,6 +41,9 @@ def build_session(app_name: str = "logloom", master: str | None = None, shuffle_
         # memory; RocksDB keeps it on local disk, checkpointed with the query.
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        # Let Spark remove checkpointed data once nothing refers to it, so a
+        # long-running stream does not fill the shared checkpoint folder.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

@@ -140,16 +140,28 @@ class VersionedTable:
             "batch_id": batch_id,
             "meta": meta,
         })
-        try:
-            out = self._fs.create(self._manifest(number), False)
-        except Exception as exc:
-            raise CommitConflict(f"version {number} of {self.path} was committed by another writer") from exc
+        # Written under another name first: a stop in between leaves a file that
+        # no reader looks at, and the table stays at its last version.
+        draft = self._Path(f"{self.path}/{MANIFESTS}/{number:06d}-{uuid.uuid4().hex}.draft")
+        out = self._fs.create(draft, False)
         try:
             out.write(bytearray(payload.encode("utf-8")))
         finally:
             out.close()
+        self._publish(draft, number)
         return Version(number, parts, applied_paths, batch_id, meta)
 
+    def _publish(self, draft, number: int) -> None:
+        """Gives a complete manifest its final name, unless another writer took it."""
+        files = self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+        never_overwrite = self.spark.sparkContext._gateway.new_array(
+            getattr(self._jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+        try:
+            files.rename(self._fs.makeQualified(draft), self._fs.makeQualified(self._manifest(number)), never_overwrite)
+        except Exception as exc:
+            self._fs.delete(draft, False)
+            raise CommitConflict(f"version {number} of {self.path} was committed by another writer") from exc
+
     def replace(self, rows: DataFrame, applied: DataFrame | None = None, batch_id: int | None = None,
                 meta: dict | None = None) -> Version:
         """Commits a version whose rows are exactly ``rows``."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logloom.functions.logtime import log_time_utc
+from logloom.functions.logtime import log_time_utc, utc_hour, utc_micros
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3600 * MICROS_PER_SECOND
@@ -28,7 +28,7 @@ def _timed_count() -> Column:
 
 def hourly_traffic_by_ip(timed: DataFrame) -> DataFrame:
     """Requests and bytes per (UTC hour, client)."""
-    return timed.groupBy(F.date_trunc("hour", "log_time").cast("timestamp_ntz").alias("hour"), "ip").agg(
+    return timed.groupBy(utc_hour(F.col("log_time")).alias("hour"), "ip").agg(
         _timed_count().alias("requests"),
         F.sum("bytes").cast("bigint").alias("total_bytes"),
     ).filter(F.col("requests") > 0)
@@ -71,7 +71,7 @@ def _floor_seconds(micros):
 
 def late_arrivals_by_server(timed: DataFrame) -> DataFrame:
     """Per server: timed lines, lines received over an hour late, largest delay."""
-    delay = F.timestamp_diff("MICROSECOND", F.col("log_time"), F.col("received_at"))
+    delay = utc_micros(F.col("received_at")) - utc_micros(F.col("log_time"))
     staged = timed.select("server", delay.alias("delay_us"))
     return staged.groupBy("server").agg(
         F.count("delay_us").alias("lines"),
@@ -98,7 +98,7 @@ def client_sessions(timed: DataFrame, gap_minutes: int = 30) -> DataFrame:
        many requests the client sent.
     """
     gap_us = int(gap_minutes) * 60 * MICROS_PER_SECOND
-    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("log_time"))
+    micros = utc_micros(F.col("log_time"))
     bucket = ((micros - F.pmod(micros, F.lit(gap_us))) / F.lit(gap_us)).cast("bigint")
     segments = (
         timed.groupBy("ip", bucket.alias("bucket"))

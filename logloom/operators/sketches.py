@@ -2,17 +2,15 @@
 
 * distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``);
 * quantiles use Spark's Greenwald-Khanna summary (``percentile_approx``);
-* heavy hitters use a Misra-Gries summary per task, merged by key.
+* heavy hitters use Spark's frequent-items sketch (``approx_top_k``).
 """
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def approx_distinct(df: DataFrame, col: str, out: str, by: list[str] | None = None, rsd: float = 0.01) -> DataFrame:
@@ -42,58 +40,22 @@ def approx_quantiles(df: DataFrame, col: str, qs: list[float], accuracy: int = 1
     )
 
 
-def _misra_gries(key: str, capacity: int):
-    """Per-task summary: at most ``capacity`` counters plus the task's row count.
-
-    Counts are lower bounds; each undercounts by at most n_task/(capacity+1).
-    """
-
-    def run(batches):
-        counters = pd.Series(dtype="int64")
-        seen = 0
-        for pdf in batches:
-            keys = pdf[key]
-            keys = keys[keys.notna()]
-            seen += len(keys)
-            if keys.empty:
-                continue
-            counters = counters.add(keys.value_counts(), fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        out = pd.DataFrame({"_key": counters.index.astype(object), "_count": counters.to_numpy(dtype="int64")})
-        tail = pd.DataFrame({"_key": [None], "_count": [seen]})
-        yield pd.concat([out, tail], ignore_index=True)
-
-    return run
-
-
 def heavy_hitters(df: DataFrame, key: str, support: float, max_error: float, out: str) -> DataFrame:
     """Keys holding at least ``support`` of all non-null rows, with approximate counts.
 
-    Each task keeps ``ceil(1/max_error)`` counters, so only that many rows per
-    task reach the shuffle, however many distinct keys or rows a task holds.
-    With N rows in all, every reported count is at most ``max_error * N``
-    below the true one and never above it.  Every key with ``support * N``
-    rows is reported, and none with fewer than ``support * N / 2``, provided
-    ``max_error <= support / 2``.
+    Each task keeps a sketch of bounded size, so that few rows reach the
+    shuffle however many distinct keys there are.  With N rows in all, a
+    reported count is within ``max_error * N`` of the true one.  Every key with
+    ``support * N`` rows is reported, and none with fewer than
+    ``support * N / 2``, provided ``max_error <= support / 2``.
     """
     if max_error > support / 2:
         raise ValueError("max_error must be at most half of support")
-    capacity = int(math.ceil(1.0 / max_error))
-    schema = T.StructType([T.StructField("_key", df.schema[key].dataType), T.StructField("_count", T.LongType())])
-    summaries = df.select(key).mapInPandas(_misra_gries(key, capacity), schema)
-    merged = summaries.groupBy("_key").agg(F.sum("_count").alias("_count"))
-    # Counts sum to at most N and a reported key needs at least
-    # (support - 1/(capacity+1)) * N, so few keys can qualify: take that many
-    # by a distributed top-k, then attach N over this bounded set.
-    candidates = int(math.ceil(1.0 / (support - 1.0 / (capacity + 1)))) + 1
-    top = merged.filter(F.col("_key").isNotNull()).orderBy(F.col("_count").desc()).limit(candidates)
-    total = merged.filter(F.col("_key").isNull())
-    both = top.unionByName(total).withColumn(
-        "_n", F.max(F.when(F.col("_key").isNull(), F.col("_count"))).over(Window.partitionBy())
-    )
-    slack = F.col("_n") / F.lit(capacity + 1)
-    return both.filter(
-        F.col("_key").isNotNull() & (F.col("_count") >= F.col("_n") * F.lit(support) - slack)
-    ).select(F.col("_key").alias(key), F.col("_count").cast("bigint").alias(out))
+    # The sketch errs by at most 3.5 / (tracked items) of all rows.
+    tracked = math.ceil(3.5 / max_error)
+    reported = math.ceil(1.0 / (support - max_error)) + 1
+    found = df.where(F.col(key).isNotNull()).agg(
+        F.call_function("approx_top_k", F.col(key), F.lit(reported), F.lit(tracked)).alias("top"), F.count(F.lit(1)).alias("rows"))
+    return found.select("rows", F.inline("top")).where(
+        F.col("count") >= F.col("rows") * F.lit(support - max_error)).select(
+        F.col("item").alias(key), F.col("count").cast("bigint").alias(out))

@@ -349,9 +349,10 @@ def dedup_log_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def traffic_by_ip_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
     """Per-client traffic counting each original log line once."""
-    log = _log(spark, folder, "line_id", "server", "file_path", "line_no", "received_at", "value")
-    lines = dedup.dedup_log_lines(log).select("value")
-    return logs.traffic_by_ip(logs.line_fields(lines))
+    copies = ["line_id", "server", "file_path", "line_no", "received_at"]
+    # Lines are parsed first, so that only their short fields are shuffled.
+    parsed = logs.line_fields(_log(spark, folder, *copies, "value"), keep=copies)
+    return logs.traffic_by_ip(dedup.dedup_log_lines(parsed))
 
 
 def log_ingest_validation(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,20 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The nine fields of a log line, in order, as (column name, sub-pattern).
-LOG_FIELDS = [
-    ("ip", r"ip[0-9]+"),
-    ("ident", r"\S+"),
-    ("auth_user", r"\S+"),
-    ("time_raw", r"[\w:/]+\s[+-][0-9]{4}"),
-    ("request", r".+?"),
-    ("status", r"[0-9]{3}"),
-    ("bytes_raw", r"\S+"),
-    ("referer", r'[^"]*'),
-    ("user_agent", r'[^"]+'),
-]
-
-FIELD_NAMES = [name for name, _ in LOG_FIELDS]
+# The nine fields of a log line, in order.
+FIELD_NAMES = ["ip", "ident", "auth_user", "time_raw", "request", "status", "bytes_raw", "referer", "user_agent"]
 
 # The whole-line grammar: fields separated by single spaces, the time in
 # square brackets, request, referer and agent in double quotes.

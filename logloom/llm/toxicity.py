@@ -8,6 +8,8 @@ training, those probabilities come from models that have not seen the text
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -18,6 +20,7 @@ from logloom.llm.common import text_or_empty
 # Words are hashed into so many slots, which bounds the size of the models.
 _SLOTS = 1 << 17
 _FOLDS = 3
+_BLOCK_ROWS = 1000
 _RIDGE = 0.3
 # Words that tell the kind of abuse in texts known to be toxic.
 INSULTS = ("idiot", "moron", "loser", "clown", "scum", "fool", "imbecile", "jerk", "coward", "liar")
@@ -49,35 +52,55 @@ def abuse_categories(text: str, toxic: str) -> dict[str, Column]:
 
 
 class SparseRows:
-    """Rows of slots, each row scaled to length 1, with dense columns beside them."""
+    """Rows of slots, each row scaled to length 1, with dense columns beside them.
+
+    Works through blocks of rows, so that little memory is needed besides the
+    slots themselves.
+    """
 
-    def __init__(self, slots: list[np.ndarray], dense: np.ndarray):
+    def __init__(self, slots: list[np.ndarray]):
         sizes = np.array([len(s) for s in slots], dtype=np.int64)
-        self.slot = np.concatenate(slots).astype(np.int64) if len(slots) else np.zeros(0, np.int64)
-        self.row = np.repeat(np.arange(len(slots)), sizes)
-        self.value = np.repeat(1 / np.sqrt(np.maximum(sizes, 1)), sizes)
-        self.dense = np.column_stack([np.ones(len(slots)), dense])
+        self.slots = np.concatenate(slots).astype(np.int32) if len(slots) else np.zeros(0, np.int32)
+        self.ends, self.sizes = np.concatenate([[0], np.cumsum(sizes)]), sizes
+        self.scale = 1 / np.sqrt(np.maximum(sizes, 1))
+        self.dense = np.ones((len(slots), 1))
+
+    def add_column(self, column: np.ndarray) -> None:
+        self.dense = np.column_stack([self.dense, column])
+
+    def _blocks(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        for start in range(0, len(self.sizes), _BLOCK_ROWS):
+            rows = slice(start, min(start + _BLOCK_ROWS, len(self.sizes)))
+            yield (rows, self.slots[self.ends[rows.start]:self.ends[rows.stop]],
+                   np.repeat(np.arange(rows.stop - rows.start), self.sizes[rows]))
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        sums = np.bincount(self.row, self.value * weights[self.slot], minlength=len(self.dense))
-        return sums + self.dense @ weights[_SLOTS:]
+        total = self.dense @ weights[_SLOTS:]
+        for rows, slots, row in self._blocks():
+            total[rows] += self.scale[rows] * np.bincount(row, weights[slots], minlength=rows.stop - rows.start)
+        return total
 
-    def back(self, rows: np.ndarray) -> np.ndarray:
-        return np.concatenate([np.bincount(self.slot, self.value * rows[self.row], minlength=_SLOTS),
-                               self.dense.T @ rows])
+    def back(self, values: np.ndarray) -> np.ndarray:
+        total = np.zeros(_SLOTS)
+        for rows, slots, row in self._blocks():
+            total += np.bincount(slots, (self.scale[rows] * values[rows])[row], minlength=_SLOTS)
+        return np.concatenate([total, self.dense.T @ values])
 
 
 def _chance(score: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(score, -30, 30)))
 
 
-def fit_linear(rows: SparseRows, marks: np.ndarray, steps: int = 6, inner: int = 12) -> np.ndarray:
-    """Ridge-penalised logistic regression by Newton steps, each solved by conjugate gradients."""
+def fit_linear(rows: SparseRows, marks: np.ndarray, known: np.ndarray, steps: int = 6, inner: int = 12) -> np.ndarray:
+    """Ridge-penalised logistic regression by Newton steps, each solved by conjugate gradients.
+
+    Learns only from the rows where ``known`` is 1; it is 0 elsewhere.
+    """
     weights = np.zeros(_SLOTS + rows.dense.shape[1])
     for _ in range(steps):
         chance = _chance(rows.times(weights))
-        curve = chance * (1 - chance) + 1e-6
-        rest = rows.back(marks - chance) - _RIDGE * weights
+        curve = known * (chance * (1 - chance) + 1e-6)
+        rest = rows.back(known * (marks - chance)) - _RIDGE * weights
         step, way, size = np.zeros_like(weights), rest.copy(), rest @ rest
         for _ in range(inner):
             if size < 1e-10:
@@ -99,24 +122,23 @@ class ToxicityChain:
 
     def fit(self, slots: list[np.ndarray], marks: np.ndarray) -> None:
         """Learns from the slots of each text and its marks, one column per category."""
-        fold, earlier = np.arange(len(slots)) % _FOLDS, np.zeros((len(slots), 0))
+        rows, fold = SparseRows(slots), np.arange(len(slots)) % _FOLDS
         for number in range(len(self.categories)):
             target, unseen = marks[:, number], np.zeros(len(slots))
-            self.weights.append(fit_linear(SparseRows(slots, earlier), target))
+            self.weights.append(fit_linear(rows, target, np.ones(len(slots))))
             if number + 1 == len(self.categories):
                 break
             for held in range(_FOLDS):
-                known, new = np.flatnonzero(fold != held), np.flatnonzero(fold == held)
-                weights = fit_linear(SparseRows([slots[i] for i in known], earlier[known]), target[known])
-                unseen[new] = _chance(SparseRows([slots[i] for i in new], earlier[new]).times(weights))
-            earlier = np.column_stack([earlier, unseen])
+                weights = fit_linear(rows, target, (fold != held).astype(float))
+                unseen[fold == held] = _chance(rows.times(weights))[fold == held]
+            rows.add_column(unseen)
 
     def chances(self, slots: list[np.ndarray]) -> np.ndarray:
         """One column of probabilities per category."""
-        earlier = np.zeros((len(slots), 0))
+        rows = SparseRows(slots)
         for weights in self.weights:
-            earlier = np.column_stack([earlier, _chance(SparseRows(slots, earlier).times(weights))])
-        return earlier
+            rows.add_column(_chance(rows.times(weights)))
+        return rows.dense[:, 1:]
 
 
 def train_toxicity_chain(examples: DataFrame, categories: list[str], max_rows: int = 20_000) -> ToxicityChain:

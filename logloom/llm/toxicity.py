@@ -149,9 +149,13 @@ def train_toxicity_chain(examples: DataFrame, categories: list[str], max_rows: i
     """
     order = [F.xxhash64("doc_id"), F.xxhash64("text")]
     rows = examples.dropna(subset=categories).orderBy(*order).limit(max_rows).select(
-        word_slots("text").alias("slots"), *categories).toPandas()
+        word_slots("text").alias("slots"), *categories).toArrow()
+    # As Arrow arrays the slots take four bytes each, not a Python object.
+    slots = rows.column("slots").combine_chunks()
+    ends = np.cumsum(slots.value_lengths().to_numpy(zero_copy_only=False))[:-1].astype(np.int64)
     chain = ToxicityChain(categories)
-    chain.fit(list(rows["slots"]), rows[categories].to_numpy(dtype=float))
+    chain.fit(np.split(slots.flatten().to_numpy(), ends) if len(slots) else [],
+              np.column_stack([rows.column(c).to_numpy() for c in categories]).astype(float))
     return chain
 
 

@@ -94,16 +94,21 @@ def _chance(score: np.ndarray) -> np.ndarray:
 def fit_linear(rows: SparseRows, marks: np.ndarray, known: np.ndarray, steps: int = 6, inner: int = 12) -> np.ndarray:
     """Ridge-penalised logistic regression by Newton steps, each solved by conjugate gradients.
 
-    Learns only from the rows where ``known`` is 1; it is 0 elsewhere.
+    Learns only from the rows where ``known`` is 1; it is 0 elsewhere.  A step
+    need only be rough while the weights are far off, so its solution stops at
+    a tenth of the slope, and all steps stop once the slope is nearly level.
     """
-    weights = np.zeros(_SLOTS + rows.dense.shape[1])
+    weights, steepest = np.zeros(_SLOTS + rows.dense.shape[1]), 0.0
     for _ in range(steps):
         chance = _chance(rows.times(weights))
         curve = known * (chance * (1 - chance) + 1e-6)
         rest = rows.back(known * (marks - chance)) - _RIDGE * weights
         step, way, size = np.zeros_like(weights), rest.copy(), rest @ rest
+        steepest, enough = max(steepest, size), 0.01 * size
+        if size <= 1e-6 * steepest:
+            break
         for _ in range(inner):
-            if size < 1e-10:
+            if size <= enough:
                 break
             bent = rows.back(curve * rows.times(way)) + _RIDGE * way
             far = size / (way @ bent)
@@ -141,21 +146,24 @@ class ToxicityChain:
         return rows.dense[:, 1:]
 
 
-def train_toxicity_chain(examples: DataFrame, categories: list[str], max_rows: int = 20_000) -> ToxicityChain:
-    """Trains a chain on columns doc_id and text and a 0/1 column per category.
+def train_toxicity_chain(texts: DataFrame, marks: DataFrame, max_rows: int = 20_000) -> ToxicityChain:
+    """Trains a chain on texts (doc_id, text) and marks (doc_id, mark: 1 toxic, 0 not; one row per id).
 
-    At most ``max_rows`` rows are used, chosen by a hash of their id; only
-    their hashed words leave the executors.
+    At most ``max_rows`` marks are used, chosen by a hash of their id before
+    any text is read; only hashed words leave the executors.  Of several texts
+    with one id, one is used.
     """
-    order = [F.xxhash64("doc_id"), F.xxhash64("text")]
-    rows = examples.dropna(subset=categories).orderBy(*order).limit(max_rows).select(
-        word_slots("text").alias("slots"), *categories).toArrow()
+    chosen = marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    kinds = abuse_categories("text", "mark")
+    found = texts.join(F.broadcast(chosen), "doc_id").select(
+        "doc_id", F.struct(word_slots("text").alias("slots"), *[c.alias(name) for name, c in kinds.items()]).alias("row"))
+    rows = found.groupBy("doc_id").agg(F.min("row").alias("row")).select("row.*").toArrow()
     # As Arrow arrays the slots take four bytes each, not a Python object.
     slots = rows.column("slots").combine_chunks()
     ends = np.cumsum(slots.value_lengths().to_numpy(zero_copy_only=False))[:-1].astype(np.int64)
-    chain = ToxicityChain(categories)
+    chain = ToxicityChain(list(kinds))
     chain.fit(np.split(slots.flatten().to_numpy(), ends) if len(slots) else [],
-              np.column_stack([rows.column(c).to_numpy() for c in categories]).astype(float))
+              np.column_stack([rows.column(c).to_numpy() for c in kinds]).astype(float))
     return chain
 
 
@@ -172,14 +180,11 @@ def toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text
     texts = docs.select(F.col(id_column).alias("doc_id"), text_or_empty(text_column).alias("text"))
     marks = labels.select(F.col(id_column).alias("doc_id"), F.col(label_column).cast("int").alias("mark")).dropna()
     marks = marks.groupBy("doc_id").agg(F.max("mark").alias("mark"))
-    kinds = abuse_categories("text", "mark")
-    examples = texts.join(marks, "doc_id").select("doc_id", "text", *[c.alias(name) for name, c in kinds.items()])
-    names = list(kinds)
-    chain = train_toxicity_chain(examples, names)
+    chain = train_toxicity_chain(texts, marks)
 
     @F.pandas_udf("insult double, contempt double, toxic double")
     def score(slots: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(chain.chances(list(slots)), columns=names)
+        return pd.DataFrame(chain.chances(list(slots)), columns=chain.categories)
 
     return texts.select("doc_id", score(word_slots("text")).alias("chance")).select(
         "doc_id", "chance.*", (F.col("chance.toxic") >= threshold).alias("is_toxic"))

@@ -119,11 +119,24 @@ def fit_linear(rows: SparseRows, marks: np.ndarray, known: np.ndarray, steps: in
     return weights
 
 
+def best_threshold(chances: np.ndarray, marks: np.ndarray) -> float:
+    """The chance from which on texts are best called toxic, by the F1 score on marked texts.
+
+    Lies halfway to the next lower chance; 0.5 if all marks are the same.
+    """
+    if len(np.unique(marks)) < 2:
+        return 0.5
+    order = np.argsort(-chances, kind="stable")
+    ranked, called = chances[order], np.arange(1, len(marks) + 1)
+    last = int((2 * np.cumsum(marks[order]) / (called + marks.sum())).argmax())
+    return float(ranked[last] + ranked[min(last + 1, len(ranked) - 1)]) / 2
+
+
 class ToxicityChain:
-    """The weights of each category's model, in order."""
+    """The weights of each category's model, in order, and the threshold of the last one."""
 
     def __init__(self, categories: list[str]):
-        self.categories, self.weights = categories, []
+        self.categories, self.weights, self.threshold = categories, [], 0.5
 
     def fit(self, slots: list[np.ndarray], marks: np.ndarray) -> None:
         """Learns from the slots of each text and its marks, one column per category."""
@@ -131,12 +144,11 @@ class ToxicityChain:
         for number in range(len(self.categories)):
             target, unseen = marks[:, number], np.zeros(len(slots))
             self.weights.append(fit_linear(rows, target, np.ones(len(slots))))
-            if number + 1 == len(self.categories):
-                break
             for held in range(_FOLDS):
                 weights = fit_linear(rows, target, (fold != held).astype(float))
                 unseen[fold == held] = _chance(rows.times(weights))[fold == held]
             rows.add_column(unseen)
+        self.threshold = best_threshold(unseen, target)
 
     def chances(self, slots: list[np.ndarray]) -> np.ndarray:
         """One column of probabilities per category."""
@@ -168,11 +180,12 @@ def train_toxicity_chain(texts: DataFrame, marks: DataFrame, max_rows: int = 20_
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-             label_column: str = "toxic", threshold: float = 0.5) -> DataFrame:
+             label_column: str = "toxic", threshold: float | None = None) -> DataFrame:
     """The chance of each kind of abuse in every document.
 
     ``labels`` marks some documents as toxic (1) or not (0).  Returns doc_id,
-    insult, contempt, toxic (0 to 1) and is_toxic.  Null texts count as empty;
+    insult, contempt, toxic (0 to 1) and is_toxic, by ``threshold`` or else by
+    the one that parts the marked documents best.  Null texts count as empty;
     null labels and labels without a document are ignored, and without any
     label every chance is one half; repeated rows are returned as often as
     they occur; other columns are ignored.
@@ -187,4 +200,4 @@ def toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text
         return pd.DataFrame(chain.chances(list(slots)), columns=chain.categories)
 
     return texts.select("doc_id", score(word_slots("text")).alias("chance")).select(
-        "doc_id", "chance.*", (F.col("chance.toxic") >= threshold).alias("is_toxic"))
+        "doc_id", "chance.*", (F.col("chance.toxic") >= (chain.threshold if threshold is None else threshold)).alias("is_toxic"))

@@ -4,8 +4,9 @@
   per-client report ``ip,total_bytes,avg_bytes`` as one file ordered by ip to
   ``PREFIX_yyyyMMddHHmmss`` (local start time), requests per browser family to
   ``..._browsers`` and the rejected lines with their ``line_id`` to
-  ``..._rejected``; it checks that accepted plus rejected lines equal the
-  lines read.
+  ``..._rejected`` (for text files also with the ``file`` they come from).
+  The report is written only if accepted plus rejected lines equal the lines
+  read.
 * ``word-count-report INPUT PREFIX`` and ``number-count-report INPUT PREFIX``:
   write ``token<TAB>count`` lines ordered by token to ``PREFIX<epoch ms>``.
 
@@ -49,8 +50,11 @@ class AccessLogReport:
 
 
 def _read_lines(spark: SparkSession, path: str, as_text: bool, keep: list[str]) -> DataFrame:
-    """The input lines with the ``keep`` id columns (null where the input has none)."""
-    lines = text_scan(spark, path) if as_text else spark.read.parquet(path)
+    """The input lines with the ``keep`` id columns (null where the input has none).
+
+    Text files give each line a ``file`` column.
+    """
+    lines = text_scan(spark, path).withColumn("file", F.input_file_name()) if as_text else spark.read.parquet(path)
     ids = [F.col(c) if c in lines.columns else F.lit(None).cast("bigint").alias(c) for c in keep]
     return lines.select(*ids, "value")
 
@@ -72,15 +76,16 @@ def access_log_report(spark: SparkSession, input_path: str, prefix: str, stamp:
         if path_exists(spark, f):
             raise OutputExistsError(f"output folder exists: {f}")
     checkpoint_dir(spark)
-    lines = _read_lines(spark, input_path, as_text, ["line_id"])
-    parsed = logs.line_fields(lines, fields=("ip", "bytes_raw"), keep=["line_id", "value"], browser=True)
+    ids = ["line_id", "file"] if as_text else ["line_id"]
+    lines = _read_lines(spark, input_path, as_text, ids)
+    parsed = logs.line_fields(lines, fields=("ip", "bytes_raw"), keep=[*ids, "value"], browser=True)
     rejected = ~F.col("accepted")
     # One parse of the input yields a slim row per line: client, family and
     # bytes for accepted lines, id and raw text only for rejected ones.  Both
     # outputs are derived from it, so the input is read and matched once.
     slim = parsed.select(
         "accepted", "ip", "browser", F.coalesce("bytes", F.lit(0)).alias("bytes"),
-        F.when(rejected, F.col("line_id")).alias("line_id"), F.when(rejected, F.col("value")).alias("value"),
+        *[F.when(rejected, F.col(c)).alias(c) for c in (*ids, "value")],
     ).persist(StorageLevel.DISK_ONLY)
     try:
         summary = (
@@ -88,7 +93,7 @@ def access_log_report(spark: SparkSession, input_path: str, prefix: str, stamp:
             .agg(F.count(F.lit(1)).alias("requests"), F.sum("bytes").cast("bigint").alias("total_bytes"))
             .checkpoint(eager=True)
         )
-        slim.filter(~F.col("accepted")).select("line_id", "value").write.mode("errorifexists").parquet(
+        slim.filter(~F.col("accepted")).select(*ids, "value").write.mode("errorifexists").parquet(
             rejected_folder
         )
     finally:
@@ -100,10 +105,6 @@ def access_log_report(spark: SparkSession, input_path: str, prefix: str, stamp:
     accepted = sum(r["n"] for r in totals if r["ok"])
     rejected_in_summary = sum(r["n"] for r in totals if not r["ok"])
 
-    delimited_sink(traffic, folder, sep=",", stamp="", columns=["ip", "total_bytes", "avg_bytes"],
-                   key=["ip"], single_file=single_file)
-    delimited_sink(browsers, browsers_folder, sep=":", stamp="", key=["browser"], single_file=True)
-
     # Both counts come cheaply: Parquet keeps row counts in its footers.
     n_lines = lines.count()
     n_rejected = spark.read.parquet(rejected_folder).count()
@@ -112,6 +113,9 @@ def access_log_report(spark: SparkSession, input_path: str, prefix: str, stamp:
             f"lines read {n_lines} != accepted {accepted} + rejected {n_rejected} "
             f"(summary rejected {rejected_in_summary})"
         )
+    delimited_sink(traffic, folder, sep=",", stamp="", columns=["ip", "total_bytes", "avg_bytes"],
+                   key=["ip"], single_file=single_file)
+    delimited_sink(browsers, browsers_folder, sep=":", stamp="", key=["browser"], single_file=single_file)
     return AccessLogReport(folder, browsers_folder, rejected_folder, n_lines, accepted, n_rejected, traffic, browsers)
 
 
@@ -158,9 +162,9 @@ def main(argv: list[str] | None = None) -> int:
     try:
         if args.job == "access-log-report":
             rep = access_log_report(spark, args.input, args.prefix, as_text=args.text, single_file=single)
-            for row in rep.browsers.orderBy("browser").toLocalIterator():
-                print(f"{row['browser']}:{row['requests']}")
             print(f"report: {rep.folder}")
+            print(f"requests per browser family: {rep.browsers_folder}")
+            print(f"rejected lines: {rep.rejected_folder}")
         elif args.job == "word-count-report":
             folder, _ = word_count_report(spark, args.input, args.prefix, as_text=args.text, single_file=single)
             print(f"report: {folder}")

@@ -179,4 +179,29 @@ def test_job_command_succeeds(scratch):
     with open(os.path.join(src, "t.txt"), "w", encoding="utf-8") as fh:
         fh.write("-1 2 2\n")
     assert jobs.main(["number-count-report", src, os.path.join(scratch, "n-"), "--text"]) == 0
-    assert any(name.startswith("n-") for name in os.listdir(scratch))
+    [folder] = [name for name in os.listdir(scratch) if name.startswith("n-")]
+    with open(_files(os.path.join(scratch, folder))[0], "rb") as fh:
+        assert fh.read() == b"-1\t1\n2\t2\n"
+
+
+def _two_broken_lines(scratch):
+    """A text file with two lines that are no log lines, made up for the test."""
+    os.makedirs(os.path.join(scratch, "logs"))
+    with open(os.path.join(scratch, "logs", "web.log"), "w", encoding="utf-8") as fh:
+        fh.write("broken\nbroken too\n")
+    return os.path.join(scratch, "logs")
+
+
+def test_rejected_text_lines_name_their_file(spark, scratch):
+    rep = jobs.access_log_report(spark, _two_broken_lines(scratch), os.path.join(scratch, "out"), stamp="", as_text=True)
+    rows = spark.read.parquet(rep.rejected_folder).orderBy("value").collect()
+    assert [r.value for r in rows] == ["broken", "broken too"]
+    assert all(r.file.endswith("/logs/web.log") for r in rows)
+
+
+def test_no_report_if_lines_are_missing(spark, scratch, monkeypatch):
+    fields = jobs.logs.line_fields
+    monkeypatch.setattr(jobs.logs, "line_fields", lambda *args, **named: fields(*args, **named).limit(1))
+    with pytest.raises(jobs.ReconciliationError):
+        jobs.access_log_report(spark, _two_broken_lines(scratch), os.path.join(scratch, "out"), stamp="", as_text=True)
+    assert not os.path.exists(os.path.join(scratch, "out"))

@@ -8,6 +8,7 @@ training, those probabilities come from models that have not seen the text
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,8 @@ _SLOTS = 1 << 17
 _FOLDS = 3
 _BLOCK_ROWS = 1000
 _RIDGE = 0.3
+# A word tells of a category if its texts are marked this many standard deviations more or less often than all.
+_TELLING = 3.0
 # Words that tell the kind of abuse in texts known to be toxic.
 INSULTS = ("idiot", "moron", "loser", "clown", "scum", "fool", "imbecile", "jerk", "coward", "liar")
 CONTEMPT = ("stupid", "pathetic", "worthless", "disgusting", "trash", "dumb", "useless", "ugly", "garbage", "filthy")
@@ -64,11 +67,37 @@ class SparseRows:
         self.ends, self.sizes = np.concatenate([[0], np.cumsum(sizes)]), sizes
         self.scale = 1 / np.sqrt(np.maximum(sizes, 1))
         self.dense = np.ones((len(slots), 1))
+        self.kept_blocks = None
+
+    def telling(self, marks: np.ndarray, known: np.ndarray) -> SparseRows:
+        """The same rows with only the slots that tell of the marks in the rows where ``known`` is 1.
+
+        Most words are as common in marked texts as in others.  Without them a
+        model learns faster and is misled less by chance.  Rows keep their scale.
+        """
+        seen, marked = np.zeros(_SLOTS), np.zeros(_SLOTS)
+        for rows, slots, row in self._blocks():
+            seen += np.bincount(slots, known[rows][row], minlength=_SLOTS)
+            marked += np.bincount(slots, (known * marks)[rows][row], minlength=_SLOTS)
+        share = (known * marks).sum() / max(known.sum(), 1)
+        spread = np.sqrt(share * (1 - share) * seen)
+        kept = (np.abs(marked - share * seen) >= _TELLING * spread) & (spread > 0)
+        few = copy.copy(self)
+        few.slots = self.slots[kept[self.slots]]
+        few.sizes = np.zeros_like(self.sizes)
+        for rows, slots, row in self._blocks():
+            few.sizes[rows] = np.bincount(row[kept[slots]], minlength=rows.stop - rows.start)
+        few.ends = np.concatenate([[0], np.cumsum(few.sizes)])
+        few.kept_blocks = [(block, slots.astype(np.int64), row) for block, slots, row in few._blocks()]
+        return few
 
     def add_column(self, column: np.ndarray) -> None:
         self.dense = np.column_stack([self.dense, column])
 
     def _blocks(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        if self.kept_blocks is not None:
+            yield from self.kept_blocks
+            return
         for start in range(0, len(self.sizes), _BLOCK_ROWS):
             rows = slice(start, min(start + _BLOCK_ROWS, len(self.sizes)))
             yield (rows, self.slots[self.ends[rows.start]:self.ends[rows.stop]],
@@ -97,7 +126,9 @@ def fit_linear(rows: SparseRows, marks: np.ndarray, known: np.ndarray, steps: in
     Learns only from the rows where ``known`` is 1; it is 0 elsewhere.  A step
     need only be rough while the weights are far off, so its solution stops at
     a tenth of the slope, and all steps stop once the slope is nearly level.
+    Slots that do not tell of the marks get no weight.
     """
+    rows = rows.telling(marks, known)
     weights, steepest = np.zeros(_SLOTS + rows.dense.shape[1]), 0.0
     for _ in range(steps):
         chance = _chance(rows.times(weights))

@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,3 +95,19 @@ def test_url_verdicts(spark):
     assert found[2].host_words[:2] == ["casino", "win"] and found[2].verdict == "block"
     assert (found[4].host, found[4].path, found[4].rule) == ("", "", None) and len(found) == len(urls)
     assert url_filter.judge_urls(pages.where(F.lit(False)), rules).count() == 0
+
+
+def test_toxicity_weighs_only_telling_words():
+    # Made-up rows: slot 1 is in every text, slot 2 only in marked ones, slot 3 only in others.
+    slots = [np.array([1, 2 if i % 4 == 0 else 3]) for i in range(200)]
+    marks = np.array([float(i % 4 == 0) for i in range(200)])
+    weights = toxicity.fit_linear(toxicity.SparseRows(slots), marks, np.ones(200))
+    assert weights[1] == 0 and weights[2] > 0 > weights[3]
+
+
+def test_toxicity_without_contrast_or_rows():
+    for slots in ([], [np.array([1, 2]), np.array([], dtype=int), np.array([2])]):
+        chain = toxicity.ToxicityChain(["toxic"])
+        chain.fit(slots, np.zeros((len(slots), 1)))
+        assert chain.threshold == 0.5
+        assert np.isfinite(chain.chances([np.array([1]), np.array([], dtype=int)])).all()

@@ -6,11 +6,15 @@ occurs.  Menus and buttons are many places with little text; articles are few
 places with much.  The ratios are smoothed along the page, so that a short
 paragraph between long ones keeps up with them, and text and punctuation are
 fused into one weight.  Paths above a threshold give the content nodes, and the
-element that encloses them gives the article.
+smallest element that encloses them all, or the article element around it, is
+the core of the page.  Titles, introductions and short sections often stand
+beside the core, so text around it is kept too, except for blocks that consist
+of links: those are menus that nothing else marks.
 """
 
 from __future__ import annotations
 
+import os.path
 import re
 from collections import defaultdict
 from html.parser import HTMLParser
@@ -34,6 +38,7 @@ _FURNITURE = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "brea
 # An opening tag ends open elements of the same kind, up to the enclosing list or table.
 _ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
          "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
+_WORD = re.compile(r"\w")
 _MARKS = re.compile(r"[.,;:!?¡¿。、，！？]")
 _SMOOTHING = (0.25, 0.5, 0.25)
 _THRESHOLD = 0.3
@@ -47,14 +52,17 @@ class _Blocks(HTMLParser):
         self.open: list[tuple[str, int, bool]] = []     # tag, number of the element, whether it is furniture
         self.elements = 0
         self.parts: list[str] = []
-        self.blocks: list[tuple[tuple[str, ...], tuple[int, ...], str]] = []
+        self.in_link = False
+        self.only_links = True      # of the current block
+        self.blocks: list[tuple[tuple[str, ...], tuple[int, ...], bool, str]] = []
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
+        only_links, self.only_links = self.only_links, True
         self.parts = []
         if text and not (self.open and self.open[-1][2]):
             kept = [(tag, number) for tag, number, _ in self.open if tag not in _INLINE]
-            self.blocks.append((tuple(tag for tag, _ in kept), tuple(number for _, number in kept), text))
+            self.blocks.append((tuple(tag for tag, _ in kept), tuple(number for _, number in kept), only_links, text))
 
     def close_up_to(self, tags: set[str], within: set[str]) -> None:
         for at in range(len(self.open) - 1, -1, -1):
@@ -65,6 +73,8 @@ class _Blocks(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "a":
+            self.in_link = any(name == "href" for name, _ in attrs)
         if tag in _INLINE or tag in _VOID:
             if tag in ("br", "hr", "img"):
                 self.parts.append(" ")
@@ -99,6 +109,8 @@ class _Blocks(HTMLParser):
         return False
 
     def handle_endtag(self, tag: str) -> None:
+        if tag == "a":
+            self.in_link = False
         if any(t == tag for t, _, _ in self.open):
             if tag not in _INLINE or self.open[-1][0] == tag:
                 self.end_block()
@@ -106,6 +118,21 @@ class _Blocks(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         self.parts.append(data)
+        if self.only_links and not self.in_link and _WORD.search(data):
+            self.only_links = False
+
+
+def _article(blocks: list[tuple[tuple[str, ...], tuple[int, ...], bool, str]], content: set[tuple[str, ...]]) -> list[str]:
+    """The texts of the article whose content has the given paths."""
+    core = os.path.commonprefix([inside for path, inside, _, _ in blocks if path in content])
+    tags = next(path for path, _, _, _ in blocks if path in content)[:len(core)]
+    if "article" in tags:
+        core = core[:tags.index("article") + 1]
+    # Text around the core belongs to the page's main element or, without one, to an article element only.
+    around = core[:tags.index("main") + 1] if "main" in tags else core if "article" in tags else ()
+    return [text for path, inside, only_links, text in blocks
+            if inside[:len(core)] == core or "h1" in path
+            or inside[:len(around)] == around and (not only_links or "h2" in path)]
 
 
 def main_text(html: str) -> str:
@@ -118,26 +145,19 @@ def main_text(html: str) -> str:
     if not blocks:
         return ""
     size, marks, places = defaultdict(int), defaultdict(int), defaultdict(int)
-    for path, _, text in blocks:
+    for path, _, _, text in blocks:
         size[path] += len(text)
         marks[path] += len(_MARKS.findall(text))
         places[path] += 1
-    ratios = [(size[path] / places[path], marks[path] / places[path]) for path, _, _ in blocks]
+    ratios = [(size[path] / places[path], marks[path] / places[path]) for path, _, _, _ in blocks]
     before, at, after = _SMOOTHING
     smooth = [tuple(before * a + at * b + after * c for a, b, c in zip(left, own, right))
               for left, own, right in zip([ratios[0], *ratios], ratios, [*ratios[1:], ratios[-1]])]
     weight: dict[tuple[str, ...], float] = defaultdict(float)
-    for (path, _, _), (text, punctuation) in zip(blocks, smooth):
+    for (path, _, _, _), (text, punctuation) in zip(blocks, smooth):
         weight[path] = max(weight[path], text * (1 + punctuation))
     least = _THRESHOLD * max(weight.values())
-    within: dict[int, int] = defaultdict(int)
-    for path, inside, text in blocks:
-        if weight[path] >= least:
-            for element in inside[:-1] or inside:
-                within[element] += len(text)
-    most = max(within.values(), default=0)
-    article = max((element for element, held in within.items() if held >= 0.8 * most), default=None)
-    return "\n".join(text for _, inside, text in blocks if article is None or article in inside)
+    return "\n".join(_article(blocks, {path for path, most in weight.items() if most >= least}))
 
 
 def extract_main_text(html: str | Column = "html") -> Column:

@@ -83,6 +83,22 @@ def test_main_text(html, text):
     assert html_text.main_text(html) == text
 
 
+LONG = "A long paragraph, with commas, tells the story; it goes on and on. " * 5
+
+
+@pytest.mark.parametrize("html, lines", [
+    (f"<article><h1>Title</h1><div><p>{LONG}<p>{LONG}</div></article>", ["Title", LONG, LONG]),
+    (f"<article><section><p>{LONG}<p>{LONG}</section><section><h2>More</h2><p>Short.</section></article>",
+     [LONG, LONG, "More", "Short."]),
+    (f"<div id=page><h1>Title</h1><p>Introduction</p><ul><li>{LONG}<li>{LONG}</ul></div>",
+     ["Title", "Introduction", LONG, LONG]),
+    (f"<main><p>He said</p><blockquote><p>{LONG}<p>{LONG}</blockquote></main>", ["He said", LONG, LONG]),
+    (f"<h1>Title</h1><article><p>{LONG}<ul><li><a href=x>Source</a></ul></article><div>Site</div>", ["Title", LONG, "Source"]),
+    (f"<div><a href=a>Home</a> | <a href=b>News</a></div><h2><a href=c>Title</a></h2><div><p>{LONG}</div>", ["Title", LONG])])
+def test_main_text_keeps_the_whole_article(html, lines):
+    assert html_text.main_text(html).split("\n") == [line.strip() for line in lines]
+
+
 def test_url_verdicts(spark):
     urls = ["http://a.bad.net/x", "https://EXAMPLE.net/en/1?q", "http://casinowin.example.org/casino", "nothing", None] + [
         f"http://casino{i}.net/casino" for i in range(20)] + [f"http://good.org/fr/news{i}" for i in range(20)]

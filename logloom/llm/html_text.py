@@ -35,6 +35,9 @@ _FURNITURE = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "brea
               "comments", "consent", "cookie", "cookies", "disqus", "footer", "menu", "modal", "nav", "navbar",
               "navigation", "newsletter", "notice", "pagination", "popup", "promo", "related", "replies", "share",
               "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+# Words that make a class name tell the page's state: "has-sidebar" is not a sidebar.
+_STATES = {"has", "no", "not", "non", "with", "without", "open", "closed", "enabled", "disabled"}
+_DISCUSSION = {"comment", "comments", "disqus", "replies"}
 # An opening tag ends open elements of the same kind, up to the enclosing list or table.
 _ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
          "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
@@ -43,18 +46,23 @@ _MARKS = re.compile(r"[.,;:!?¡¿。、，！？]")
 _SMOOTHING = (0.25, 0.5, 0.25)
 _THRESHOLD = 0.3
 
+# Path of tags, numbers of the enclosing elements, whether all text is links, and the text.
+_Block = tuple[tuple[str, ...], tuple[int, ...], bool, str]
+
 
 class _Blocks(HTMLParser):
     """Splits a page into blocks of text, each with its path and enclosing elements."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = []     # tag, number of the element, whether it is furniture
+        self.open: list[tuple[str, int, bool]] = []     # tag, number of the element, whether it never holds article text
+        self.named: dict[int, bool] = {}    # elements named like furniture, and whether they are a discussion
         self.elements = 0
         self.parts: list[str] = []
         self.in_link = False
         self.only_links = True      # of the current block
-        self.blocks: list[tuple[tuple[str, ...], tuple[int, ...], bool, str]] = []
+        self.blocks: list[_Block] = []
+        self.names: list[set[int]] = []     # of each block: the enclosing elements named like furniture
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -63,6 +71,7 @@ class _Blocks(HTMLParser):
         if text and not (self.open and self.open[-1][2]):
             kept = [(tag, number) for tag, number, _ in self.open if tag not in _INLINE]
             self.blocks.append((tuple(tag for tag, _ in kept), tuple(number for _, number in kept), only_links, text))
+            self.names.append({number for _, number, _ in self.open if number in self.named})
 
     def close_up_to(self, tags: set[str], within: set[str]) -> None:
         for at in range(len(self.open) - 1, -1, -1):
@@ -78,9 +87,10 @@ class _Blocks(HTMLParser):
         if tag in _INLINE or tag in _VOID:
             if tag in ("br", "hr", "img"):
                 self.parts.append(" ")
-            if tag not in _VOID and self._is_furniture(tag, attrs) and not (self.open and self.open[-1][2]):
+            if tag not in _VOID and (self._is_never_text(tag, attrs) or self._furniture_words(tag, attrs)) \
+                    and not (self.open and self.open[-1][2]):
                 self.end_block()
-                self._push(tag, True)
+                self._push(tag, attrs)
             return
         self.end_block()
         if "head" in (t for t, _, _ in self.open) and tag in ("body", "header", "main", "article", "div", "p", "h1"):
@@ -89,22 +99,37 @@ class _Blocks(HTMLParser):
             self.close_up_to(*_ENDS[tag])
         else:
             self.close_up_to({"p"}, {"td", "th", "li", "button", "table", "div", "section", "article"})
-        self._push(tag, self._is_furniture(tag, attrs))
+        self._push(tag, attrs)
 
-    def _push(self, tag: str, furniture: bool) -> None:
+    def _push(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.elements += 1
-        self.open.append((tag, self.elements, furniture or bool(self.open and self.open[-1][2])))
-
-    def _is_furniture(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        never = bool(self.open and self.open[-1][2]) or self._is_never_text(tag, attrs)
+        self.open.append((tag, self.elements, never))
+        words = self._furniture_words(tag, attrs)
+        if words:
+            self.named[self.elements] = not _DISCUSSION.isdisjoint(words)
+        if tag == "main" and not never:
+            for _, number, _ in self.open:
+                self.named.pop(number, None)
+
+    def _furniture_words(self, tag: str, attrs: list[tuple[str, str | None]]) -> set[str]:
+        """The words for furniture in the element's class names, id and role."""
+        found: set[str] = set()
+        if tag not in ("html", "body", "main", "article"):
+            for name, value in attrs:
+                if name in ("class", "id", "role"):
+                    for words in (set(re.split(r"[^a-z]+", one)) for one in (value or "").lower().split()):
+                        if _STATES.isdisjoint(words):
+                            found |= words & _FURNITURE
+        return found
+
+    def _is_never_text(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in ("html", "body", "main", "article"):
             return False
         if tag in _NEVER or tag == "header" and not any(t in ("article", "main") for t, _, _ in self.open):
             return True
         for name, value in attrs:
-            value = (value or "").lower()
-            if name in ("class", "id", "role") and not _FURNITURE.isdisjoint(re.split(r"[^a-z]+", value)):
-                return True
-            if name == "hidden" or name == "style" and "display:none" in value.replace(" ", ""):
+            if name == "hidden" or name == "style" and "display:none" in (value or "").lower().replace(" ", ""):
                 return True
         return False
 
@@ -122,7 +147,35 @@ class _Blocks(HTMLParser):
             self.only_links = False
 
 
-def _article(blocks: list[tuple[tuple[str, ...], tuple[int, ...], bool, str]], content: set[tuple[str, ...]]) -> list[str]:
+def _without_furniture(page: _Blocks) -> list[_Block]:
+    """The blocks outside of elements that are named like furniture.
+
+    An element that holds most of the text, or of that in main and article elements,
+    is no furniture, whatever its name.  Only discussions may well be longer
+    than the article, so they are set aside before that.
+    """
+    named = set(page.named)
+    blocks = [(path, names & named, len(text)) for (path, _, _, text), names in zip(page.blocks, page.names)]
+    talk = {number for number in named if page.named[number]}
+    own = [block for block in blocks if talk.isdisjoint(block[1])]
+    if 10 * sum(size for _, _, size in own) < sum(size for _, _, size in blocks):
+        own = blocks
+    for tag in ("article", "main"):
+        own = [block for block in own if tag in block[0]] or own
+    while True:
+        left, held = 0, defaultdict(int)
+        for _, names, size in own:
+            inside = names & named
+            left += 0 if inside else size
+            for number in inside:
+                held[number] += size
+        largest = max(held, key=held.get, default=None)
+        if largest is None or held[largest] <= left:
+            return [block for block, names in zip(page.blocks, page.names) if named.isdisjoint(names)]
+        named.remove(largest)
+
+
+def _article(blocks: list[_Block], content: set[tuple[str, ...]]) -> list[str]:
     """The texts of the article whose content has the given paths."""
     core = os.path.commonprefix([inside for path, inside, _, _ in blocks if path in content])
     tags = next(path for path, _, _, _ in blocks if path in content)[:len(core)]
@@ -141,7 +194,7 @@ def main_text(html: str) -> str:
     page.feed(html)
     page.close()
     page.end_block()
-    blocks = page.blocks
+    blocks = _without_furniture(page)
     if not blocks:
         return ""
     size, marks, places = defaultdict(int), defaultdict(int), defaultdict(int)

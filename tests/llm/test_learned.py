@@ -99,6 +99,17 @@ def test_main_text_keeps_the_whole_article(html, lines):
     assert html_text.main_text(html).split("\n") == [line.strip() for line in lines]
 
 
+@pytest.mark.parametrize("html, lines", [
+    (f"<div class='content has-sidebar'><article><p>{LONG}</article></div><div class=sidebar>Other news</div>", [LONG]),
+    (f"<div class=no-comments><p>{LONG}</div>", [LONG]),
+    (f"<div id=content-sidebar-wrap><div class=menu>Home</div><main><p>{LONG}</main><div class=widget>{LONG * 3}</div></div>", [LONG]),
+    (f"<div class=sidebar-layout><div><p>{LONG}</div><div class=comments-area><p>{LONG * 3}</div></div><p class=ad>Buy</p>", [LONG]),
+    (f"<div class=notice><article><p>{LONG}</article></div><div class=related><a href=x>{LONG}</a></div>", [LONG]),
+    (f"<article><p>{LONG}</article><div class=comments><article><p>{LONG * 3}</article></div>", [LONG])])
+def test_main_text_inside_elements_named_like_furniture(html, lines):
+    assert html_text.main_text(html).split("\n") == [line.strip() for line in lines]
+
+
 def test_url_verdicts(spark):
     urls = ["http://a.bad.net/x", "https://EXAMPLE.net/en/1?q", "http://casinowin.example.org/casino", "nothing", None] + [
         f"http://casino{i}.net/casino" for i in range(20)] + [f"http://good.org/fr/news{i}" for i in range(20)]

@@ -27,7 +27,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each near-duplicate group: the one with the smallest id."""
     groups = simhash.near_duplicate_groups(docs)
-    first = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("first")).select(
+    first = groups.groupBy("root").agg(F.min(F.struct("doc_id", "text_hash")).alias("first")).select(
         F.col("first.doc_id").alias("kept_id"), F.col("first.text_hash").alias("kept_text"))
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"),
                        F.xxhash64(text_or_empty("text")).alias("text_hash"))

@@ -138,8 +138,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
                           text_column: str = "text") -> DataFrame:
     """The near-duplicate group of every document.
 
-    Returns doc_id, text_hash, fingerprint (signed 64-bit) and component_id,
-    the smallest doc_id that links reach from the document, itself included.
+    Returns doc_id, text_hash, fingerprint (signed 64-bit), component_id, the
+    smallest doc_id that links reach from the document, itself included, and
+    root, the smallest fingerprint so reached.  Only root tells all groups
+    apart: groups may share a component_id if ids are repeated or null.
     Null and empty texts have fingerprint 0 and link like any other; a group
     whose ids are all null has a null component_id.  Repeated rows are
     returned as often as they occur; other columns are ignored.
@@ -151,5 +153,5 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
     rooted = saved(rooted)
     lowest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = rooted.join(lowest, "root").select("fingerprint", "component_id")
-    return marked.join(named, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id")
+    named = rooted.join(lowest, "root").select("fingerprint", "component_id", "root")
+    return marked.join(named, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id", "root")

@@ -4,6 +4,7 @@ import random
 
 import xxhash
 
+import corpus_pipeline
 from logloom.llm import decontaminate, minhash, sharding, simhash
 from logloom.llm.components import connected_components
 
@@ -39,6 +40,15 @@ def test_near_duplicate_groups_equal_all_pairs(spark):
     assert [found[i].component_id for i in range(len(texts))] == group
 
 
+def test_one_of_each_group_with_null_and_repeated_ids(spark):
+    texts = _texts()[1:7]
+    rows = [(None, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[2]), (1, texts[3]), (1, texts[4]),
+            (2, texts[4]), (3, texts[5])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = [tuple(r) for r in corpus_pipeline.one_of_each(spark, docs, "").collect()]
+    assert len(kept) == 6 and set(kept) == {*rows} - {(2, texts[4])}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 99), (99, 99), (7, 3)], "a bigint, b bigint")
     roots = {r.node: r.root for r in connected_components(links).collect()}

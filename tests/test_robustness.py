@@ -59,6 +59,14 @@ def test_future_dated_line_leaves_later_hours(spark, scratch):
     assert [r.log_time.year for r in spark.read.parquet(f"{scratch}/ahead").collect()] == [2031]
 
 
+def test_lines_with_a_null_arrival_time_are_counted_or_set_aside(spark):
+    rows = [(None, LINE.format(ip="ip1", time="02/Nov/2020:10:00:00")),
+            (None, LINE.format(ip="ip2", time="02/Nov/2999:10:00:00"))]
+    lines = spark.createDataFrame(rows, "received_at timestamp_ntz, value string")
+    assert [r.ip for r in slogs.hourly_traffic_closed(lines).collect()] == ["ip1"]
+    assert [r.log_time.year for r in slogs.future_dated_lines(lines).collect()] == [2999]
+
+
 def _features(spark):
     rows = [(f"ip{i}", i, 10 * i, *[float(i % 3)] * (len(clients.FEATURES))) for i in range(1, 9)]
     names = ", ".join(f"{name} double" for name in clients.FEATURES)

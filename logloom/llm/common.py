@@ -7,7 +7,7 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logloom.session import checkpoint_dir
+from logloom.session import checkpoint_dir, scratch_path
 
 
 def text_or_empty(text: str | Column = "text") -> Column:
@@ -25,6 +25,13 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Like ``saved``, but as compressed Parquet, of which later steps read only the columns they need."""
+    path = scratch_path(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def literal_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
     """A small table of known size, written into the plan as one JSON literal."""
     parsed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")

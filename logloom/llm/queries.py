@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.llm import decontaminate, html_text, minhash, packing, pii, quality, sharding, simhash, toxicity, url_filter
+from logloom.llm import (collocations, decontaminate, html_text, minhash, nearest, packing, pii, quality, sharding,
+                         simhash, token_alignment, toxicity, url_filter)
 from logloom.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
@@ -90,3 +91,19 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """A verdict on the address of every page."""
     return url_filter.judge_urls(read_table(spark, folder, "pages"), URL_RULES).select(
         "page_id", "host", "path", "rule", "verdict", "host_words", "block_score")
+
+
+def token_alignment_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public vocabularies link up in every document."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return token_alignment.align_tokens(read_table(spark, folder, "documents"), *files)
+
+
+def set_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 most telling phrases of two or three words in every language."""
+    return collocations.set_phrases(read_table(spark, folder, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    return nearest.nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)

@@ -5,47 +5,84 @@ and those that follow it, padded where its piece of text ends.  The counts of
 all shorter phrases are margins of that one table: every occurrence of a
 phrase begins exactly one window, so ROLLUP over the window's words sums each
 shorter prefix up.  No phrase length needs a pass of its own.
+
+Most windows of a corpus are rare.  They are counted per task before the only
+large shuffle, and rare words of a window are merged into one mark right
+after it, so that ROLLUP works on few rows.
 """
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.llm.common import stored, text_or_empty
 
 # Phrases do not reach over these marks and line ends.
-PIECE_ENDS = ".,;:!?\n\x0B\f\r"
+PIECE_ENDS = b".,;:!?\n\x0B\f\r"
 UNKNOWN_LANGUAGE = "und"
 # Scores are whole numbers: this many times a * a / (l * r), rounded down.
 SCORE_UNIT = 1_000_000
-_ASCII_UPPER, _ASCII_LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+# A task counts so many different windows before it passes them on.
+_COUNTED = 500_000
+# Stands for the end of a piece, and later for words too rare to matter; no word contains it.
+_MARK = "."
+_LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + PIECE_ENDS,
+                         b"abcdefghijklmnopqrstuvwxyz " + _MARK.encode() * len(PIECE_ENDS))
 
 
 def _word_columns(order: int) -> list[str]:
     return [f"w{i}" for i in range(1, order + 1)]
 
 
+def _unpadded(window: bytes, order: int) -> bytes:
+    """A window as it is written, with nothing where the words after its piece would be."""
+    last, *words = window.split(b" ")
+    words.append(last)
+    words = words[:words.index(_MARK.encode())]
+    words += [b""] * (order - len(words))
+    return b" ".join([words[-1], *words[:-1]])
+
+
 def word_windows(docs: DataFrame, order: int, text_column: str = "text", lang_column: str = "lang") -> DataFrame:
-    """One row per word occurrence: lang and window, the word and the ``order`` - 1 words after it.
+    """Windows of ``order`` words with their number n, one for each word of a text and the words after it.
 
-    The words are joined by one space each.  Words after the end of the piece
-    are empty, so every window has the same number of spaces.  A null lang
-    reads ``und``.
+    ``window`` joins the words and the language by spaces, the last word
+    first: what follows it tells which shorter phrase it continues.  Words after
+    the end of the piece are empty.  A window may be returned several times,
+    since each task counts its own texts.  A null lang reads ``und``.
     """
-    # All ends of pieces become one mark and tabs become spaces, since splitting at one character is fast.
-    text = F.translate(text_or_empty(text_column), _ASCII_UPPER + PIECE_ENDS + "\t",
-                       _ASCII_LOWER + "." * len(PIECE_ENDS) + " ")
-    at = lambda i: F.coalesce(F.get("words", F.col("at") + i), F.lit(""))
-    return (
-        docs.select(F.coalesce(lang_column, F.lit(UNKNOWN_LANGUAGE)).alias("lang"),
-                    F.explode(F.split(text, r"\.")).alias("piece"))
-        .select("lang", F.array_remove(F.split("piece", " "), "").alias("words"))
-        .select("lang", "words", F.posexplode("words").alias("at", "word"))
-        .select("lang", F.concat_ws(" ", "word", *[at(i) for i in range(1, order)]).alias("window"))
-    )
+    mark = _MARK.encode()
+
+    def rows(counts: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
+        for lang, found in counts.items():
+            end = b" " + lang.encode()
+            windows = pa.array([(_unpadded(w, order) if mark in w else w) + end for w in found], pa.binary())
+            batch = pa.RecordBatch.from_arrays([windows.cast(pa.string()), pa.array(found.values(), pa.int64())],
+                                               names=["window", "n"])
+            yield from (batch.slice(i, 1 << 16) for i in range(0, len(windows), 1 << 16))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = defaultdict(Counter)
+        for batch in batches:
+            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                words = text.as_py().translate(_LOWER).replace(mark, b" " + mark + b" ").split() + [mark] * order
+                lead = [words[i:] for i in range(order)]
+                counts[lang].update(map(b" ".join, zip(lead[-1], *lead[:-1])))
+                if sum(map(len, counts.values())) > _COUNTED:
+                    yield from rows(counts)
+                    counts.clear()
+        yield from rows(counts)
+
+    texts = docs.select(F.coalesce(lang_column, F.lit(UNKNOWN_LANGUAGE)).alias("lang"),
+                        text_or_empty(text_column).cast("binary").alias("text"))
+    # Windows that begin at the end of a piece hold no word.
+    return texts.mapInArrow(count, "window string, n bigint").where(~F.startswith("window", F.lit("  ")))
 
 
 def phrase_counts(windows: DataFrame, order: int, min_count: int) -> DataFrame:
@@ -55,18 +92,26 @@ def phrase_counts(windows: DataFrame, order: int, min_count: int) -> DataFrame:
     are null; the row without any word holds the number of all words.
     """
     names = _word_columns(order)
-    split = F.split("window", " ")
-    longest = windows.groupBy("lang", "window").agg(F.count(F.lit(1)).alias("n")).select(
-        "lang", *[split[i].alias(w) for i, w in enumerate(names)], "n")
-    prefix = ", ".join(names[:-1])
-    shorter = windows.sparkSession.sql(
-        f"SELECT lang, {prefix}, CAST(NULL AS STRING) AS {names[-1]}, sum(n) AS n FROM {{longest}} "
-        f"GROUP BY lang, ROLLUP({prefix})", longest=longest)
-    counts = longest.where(F.col("n") >= min_count).unionByName(shorter)
+    prefix = F.expr("substring(window, instr(window, ' ') + 1)")
+    # One shuffle brings windows with the same beginning together, for their own sums and that of the beginning.
+    longest = windows.repartition(prefix).select("*", prefix.alias("prefix")).groupBy("prefix", "window").agg(
+        F.sum("n").alias("n"))
+    beginning = longest.withColumn("all", F.sum("n").over(Window.partitionBy("prefix")))
+    # Rare phrases count only towards their beginnings, so their last words need not be told apart.
+    parts = F.split("prefix", " ", order)
+    last = [F.when(F.col("all") >= min_count, parts[order - 2]).otherwise(_MARK),
+            F.when(F.col("n") >= min_count, F.substring_index("window", " ", 1)).otherwise(_MARK)]
+    words = [parts[i] for i in range(order - 2)] + last
+    merged = beginning.groupBy(parts[order - 1].alias("lang"), *[w.alias(name) for w, name in zip(words, names)]).agg(
+        F.sum("n").alias("n"))
+    listed = ", ".join(names)
+    counts = windows.sparkSession.sql(
+        f"SELECT lang, {listed}, sum(n) AS n FROM {{merged}} GROUP BY lang, ROLLUP({listed})", merged=merged)
     # A phrase that reaches into the padding is a shorter one, counted as such.
     filled = F.array(*names)
+    whole = ~F.exists(filled, lambda w: F.coalesce(w.isin("", _MARK), F.lit(False)))
     return counts.withColumn("words", F.size(F.array_compact(filled))).where(
-        ((F.col("n") >= min_count) | (F.col("words") == 0)) & ~F.coalesce(F.array_contains(filled, ""), F.lit(False)))
+        ((F.col("n") >= min_count) | (F.col("words") == 0)) & whole)
 
 
 def _exact(count: str) -> str:

@@ -21,3 +21,19 @@ def words(value: Column) -> Column:
 def numbers(value: Column) -> Column:
     """The integer-looking substrings of a line, left to right, as text."""
     return F.regexp_extract_all(value, F.lit(NUMBER_PATTERN), 0)
+
+
+# An encoded surrogate, whole or without its last byte, with each byte read as one Latin-1 character.
+_SURROGATE = r"\xED[\xA0-\xBF][\x80-\xBF]?"
+
+
+def repaired_utf8(value: Column) -> Column:
+    """Text whose broken bytes read as U+FFFD, one for each broken sequence.
+
+    A broken sequence is the longest beginning of a character that breaks off,
+    an encoded surrogate, or else a single byte.  Valid text stays as it is.
+    """
+    # Spark reads each byte of a surrogate as a broken sequence, so it first becomes one broken byte.
+    characters = F.decode(value.cast("binary"), "ISO-8859-1")
+    single = F.encode(F.regexp_replace(characters, _SURROGATE, "\u00FF"), "ISO-8859-1").cast("string")
+    return F.when(F.is_valid_utf8(value), value).otherwise(F.make_valid_utf8(single))

@@ -167,6 +167,39 @@ def merge_traffic(*tables: DataFrame) -> DataFrame:
     return _with_average(out)
 
 
+def without_repeated_runs(partials: DataFrame) -> DataFrame:
+    """Stored summaries with runs that were loaded twice counted once: ip, total_bytes and requests."""
+    return partials.select("run_label", "ip", "total_bytes", "requests").distinct().drop("run_label")
+
+
+def traffic_comparison(before: DataFrame, now: DataFrame) -> DataFrame:
+    """Each client's traffic in two periods, 0 where it sent nothing, and the change in bytes."""
+    figure = lambda side, name: F.coalesce(F.col(f"{side}.{name}"), F.lit(0).cast("bigint"))
+    both = before.alias("before").join(now.alias("now"), "ip", "full_outer")
+    return both.select(
+        "ip", figure("before", "total_bytes").alias("previous_bytes"), figure("before", "requests").alias("previous_requests"),
+        figure("now", "total_bytes").alias("bytes"), figure("now", "requests").alias("requests"),
+        (figure("now", "total_bytes") - figure("before", "total_bytes")).alias("bytes_change"))
+
+
+def stored_summary_audit(partials: DataFrame) -> DataFrame:
+    """Per stored run: its rows and clients, and what is wrong with them.
+
+    ``repeated_rows`` come from loading a run again, ``conflicting_clients``
+    have several figures in one run, and ``damaged_rows`` have a negative
+    total, as 32-bit totals that overflowed do.  Equal rows are counted first,
+    then the figures of each client, so no distinct count multiplies rows.
+    """
+    equal = partials.groupBy("run_label", "ip", "total_bytes", "requests").agg(F.count(F.lit(1)).alias("rows"))
+    clients = equal.groupBy("run_label", "ip").agg(
+        F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("figures"),
+        F.sum(F.when(F.col("total_bytes") < 0, F.col("rows")).otherwise(0)).alias("damaged"))
+    return clients.groupBy("run_label").agg(
+        F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("clients"),
+        (F.sum("rows") - F.sum("figures")).alias("repeated_rows"),
+        F.count_if(F.col("figures") > 1).alias("conflicting_clients"), F.sum("damaged").alias("damaged_rows"))
+
+
 def traffic_report_lines(traffic: DataFrame, delimiter: str = ",") -> DataFrame:
     """Each client's ``total<delimiter>average`` as the report prints it."""
     return traffic.select("ip", traffic_summary(F.col("total_bytes"), F.col("avg_bytes"), delimiter).alias("summary"))

@@ -123,3 +123,67 @@ def client_sessions(timed: DataFrame, gap_minutes: int = 30) -> DataFrame:
         F.sum("n").cast("bigint").alias("requests"),
         F.sum("b").cast("bigint").alias("total_bytes"),
     ).drop("sid")
+
+
+def page_transitions(visits: DataFrame, gap_minutes: int = 30, part_hours: int = 3) -> DataFrame:
+    """How often a request for one path follows one for another, within ``gap_minutes``, and for how many clients.
+
+    ``visits`` has ip, path, log_time and the columns of a line's identity,
+    which order requests of the same second.
+
+    A single client may send a large share of all requests, so its rows are
+    not put in order as a whole.  Time is cut into parts; the requests of the
+    last minutes of each part are carried over into the next one, where they
+    only serve as predecessors.
+    """
+    part_us, gap_us = part_hours * MICROS_PER_HOUR, gap_minutes * 60 * MICROS_PER_SECOND
+    micros = utc_micros(F.col("log_time"))
+    rows = visits.select("ip", "path", "server", "file_path", "line_no", micros.alias("at"))
+    part = F.floor(F.col("at") / part_us)
+    near_end = F.pmod("at", F.lit(part_us)) >= part_us - gap_us
+    parts = F.when(near_end, F.array(part, part + 1)).otherwise(F.array(part))
+    order = Window.partitionBy("ip", "part").orderBy("at", "server", "file_path", "line_no")
+    steps = (
+        rows.select("*", F.posexplode(parts).alias("carried", "part"))
+        .select("ip", "carried", "at", F.col("path").alias("to_path"), F.lag("path").over(order).alias("from_path"),
+                F.lag("at").over(order).alias("before"))
+        .where((F.col("carried") == 0) & (F.col("at") - F.col("before") <= gap_us))
+    )
+    by_client = steps.groupBy("from_path", "to_path", "ip").agg(F.count(F.lit(1)).alias("steps"))
+    return by_client.groupBy("from_path", "to_path").agg(
+        F.sum("steps").alias("steps"), F.count(F.lit(1)).alias("clients"))
+
+
+def bandwidth_percentile(timed: DataFrame, percent: int = 95, minutes: int = 5) -> DataFrame:
+    """Per server and UTC month: total bytes, and the largest and the ``percent``-th percentile volume of an interval.
+
+    A month has all its intervals, also those without requests.  These have
+    the lowest volumes, so the percentile is found by counting down from the
+    largest one, and empty intervals are never created.
+    """
+    width = minutes * 60 * MICROS_PER_SECOND
+    month = F.trunc("log_time", "month")
+    volumes = timed.where(F.col("log_time").isNotNull()).groupBy(
+        "server", month.alias("month"), F.floor(utc_micros(F.col("log_time")) / width).alias("interval")
+    ).agg(F.sum("bytes").alias("volume"))
+    intervals = F.day(F.last_day("month")) * (24 * 60 // minutes)
+    # The smallest whole number of intervals that is at least the given share, counted from below.
+    from_below = F.floor((intervals * percent + 99) / 100)
+    downwards = Window.partitionBy("server", "month").orderBy(F.desc("volume"))
+    ranked = volumes.select("*", F.row_number().over(downwards).alias("rank"))
+    at_percentile = F.when(F.col("rank") == intervals - from_below + 1, F.col("volume"))
+    return ranked.groupBy("server", "month").agg(
+        F.sum("volume").cast("bigint").alias("total_bytes"), F.max("volume").cast("bigint").alias("peak_bytes"),
+        F.coalesce(F.max(at_percentile), F.lit(0)).cast("bigint").alias(f"p{percent}_bytes"))
+
+
+def daily_report_corrections(timed: DataFrame) -> DataFrame:
+    """Per server and UTC day with late lines: the figures as published at the day's end, and as they are now."""
+    day = F.to_date("log_time")
+    rows = timed.where(F.col("log_time").isNotNull()).select(
+        "server", day.alias("day"), "bytes", (F.to_date("received_at") <= day).alias("in_time"))
+    found = rows.groupBy("server", "day").agg(
+        F.count_if("in_time").alias("published_requests"),
+        F.coalesce(F.sum(F.when(F.col("in_time"), F.col("bytes"))), F.lit(0)).cast("bigint").alias("published_bytes"),
+        F.count(F.lit(1)).alias("requests"), F.sum("bytes").cast("bigint").alias("total_bytes"))
+    return found.where("requests > published_requests")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.text import numbers, words
@@ -119,3 +119,19 @@ def lines_with_collection(lines: DataFrame, files: DataFrame, doc: str = "file_i
     threshold; otherwise this is a sort-merge join on the file id.
     """
     return lines.join(files.select(doc, "collection"), on=doc, how="inner")
+
+
+def file_keywords(lines: DataFrame, top: int = 10, col: str = "value", doc: str = "file_id") -> DataFrame:
+    """The ``top`` words of each file by occurrences * ln(files / files with the word), ties by byte order.
+
+    Words are counted per file before they meet their number of files, so a
+    word of every file costs one row per file.  The best words of a file are
+    chosen within each task before the last shuffle.
+    """
+    per_file = count_tokens(word_tokens(lines, col, keep=[doc]), "word", by=[doc])
+    spread = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    files = per_file.select(F.count_distinct(doc)).scalar()
+    score = F.round(F.col("occurrences") * F.ln(files / F.col("files")), 6)
+    best = Window.partitionBy(doc).orderBy(F.desc("score"), "word")
+    return per_file.join(spread, "word").select(doc, "word", "occurrences", score.alias("score")).select(
+        doc, F.row_number().over(best).alias("rank"), "word", "occurrences", "score").where(F.col("rank") <= top)

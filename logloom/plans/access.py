@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.operators import clients, dedup, logs, logtime, ranking, sketches
+from logloom.functions.fields import request_path
+from logloom.operators import archive, clients, dedup, logs, logtime, ranking, sketches
+from logloom.session import scratch_path
 from logloom.sources.tables import read_table
 
 
@@ -220,6 +222,60 @@ CLIENT_HOURLY_PROFILE_SQL = _with(
     "CAST(sum(bytes) AS BIGINT) AS total_bytes FROM timed GROUP BY 1, 2"
 )
 
+
+def _with_originals(body: str) -> str:
+    """Like ``_with``, over the first copy of each line."""
+    return _with(body).replace("FROM access_log WHERE", "FROM (" + DEDUP_LOG_LINES_SQL + ") AS access_log WHERE", 1)
+
+
+REQUEST_ARCHIVE_SQL = _with_originals(
+    "SELECT line_id, server, log_time, CAST(log_time AS DATE) AS day, ip, request, CAST(status AS INTEGER) AS status, "
+    "bytes, referer, user_agent, browser FROM timed"
+)
+
+PAGE_TRANSITIONS_SQL = _with_originals(
+    "SELECT from_path, path AS to_path, count(*) AS steps, count(DISTINCT ip) AS clients FROM ("
+    "SELECT ip, path, log_time, lag(path) OVER w AS from_path, lag(log_time) OVER w AS before FROM ("
+    "SELECT *, split_part(string_split(request, ' ')[2], '?', 1) AS path FROM timed "
+    "WHERE len(string_split(request, ' ')) = 3 AND list_position(string_split(request, ' '), '') IS NULL) "
+    "WINDOW w AS (PARTITION BY ip ORDER BY log_time, server, file_path, line_no)) "
+    "WHERE log_time - before <= INTERVAL 30 MINUTE GROUP BY 1, 2"
+)
+
+BANDWIDTH_95TH_PERCENTILE_SQL = _with_originals(
+    "SELECT * FROM (WITH months AS (SELECT server, CAST(date_trunc('month', log_time) AS DATE) AS month FROM timed GROUP BY ALL), "
+    "intervals AS (SELECT server, month, unnest(generate_series(CAST(month AS TIMESTAMP), "
+    "month + INTERVAL 1 MONTH - INTERVAL 5 MINUTE, INTERVAL 5 MINUTE)) AS start FROM months), "
+    "volumes AS (SELECT i.server, i.month, coalesce(sum(t.bytes), 0) AS volume FROM intervals AS i LEFT JOIN timed AS t "
+    "ON t.server = i.server AND time_bucket(INTERVAL 5 MINUTE, t.log_time) = i.start GROUP BY i.server, i.month, i.start) "
+    "SELECT server, month, CAST(sum(volume) AS BIGINT) AS total_bytes, CAST(max(volume) AS BIGINT) AS peak_bytes, "
+    "CAST(list_sort(list(volume))[CAST((count(*) * 95 + 99) // 100 AS BIGINT)] AS BIGINT) AS p95_bytes "
+    "FROM volumes GROUP BY server, month)"
+)
+
+DAILY_REPORT_CORRECTIONS_SQL = _with_originals(
+    "SELECT server, CAST(log_time AS DATE) AS day, count(*) FILTER (WHERE late = 0) AS published_requests, "
+    "CAST(coalesce(sum(bytes) FILTER (WHERE late = 0), 0) AS BIGINT) AS published_bytes, count(*) AS requests, "
+    "CAST(sum(bytes) AS BIGINT) AS total_bytes FROM (SELECT *, CASE WHEN received_at >= date_trunc('day', log_time) "
+    "+ INTERVAL 1 DAY THEN 1 ELSE 0 END AS late FROM timed) GROUP BY 1, 2 HAVING sum(late) > 0"
+)
+
+MONTHLY_TRAFFIC_COMPARISON_SQL = (
+    "SELECT ip, CAST(sum(b0) AS BIGINT) AS previous_bytes, CAST(sum(r0) AS BIGINT) AS previous_requests, "
+    "CAST(sum(b1) AS BIGINT) AS bytes, CAST(sum(r1) AS BIGINT) AS requests, CAST(sum(b1) - sum(b0) AS BIGINT) AS bytes_change "
+    "FROM (SELECT ip, total_bytes AS b0, requests AS r0, 0 AS b1, 0 AS r1 FROM "
+    "(SELECT DISTINCT run_label, ip, total_bytes, requests FROM traffic_partials) UNION ALL "
+    "SELECT ip, 0, 0, total_bytes, requests FROM (" + TRAFFIC_BY_IP_DEDUPLICATED_SQL + ")) GROUP BY ip"
+)
+
+STORED_SUMMARY_AUDIT_SQL = (
+    "SELECT run_label, count(*) AS rows, count(DISTINCT ip) AS clients, "
+    "count(*) - count(DISTINCT (ip, total_bytes, requests)) AS repeated_rows, "
+    "(SELECT count(*) FROM (SELECT ip FROM traffic_partials AS q WHERE q.run_label = p.run_label GROUP BY ip "
+    "HAVING count(DISTINCT (total_bytes, requests)) > 1)) AS conflicting_clients, "
+    "count(*) FILTER (WHERE total_bytes < 0) AS damaged_rows FROM traffic_partials AS p GROUP BY run_label"
+)
+
 MERGE_TRAFFIC_SQL = (
     "SELECT ip, CAST(sum(total_bytes) AS BIGINT) AS total_bytes, CAST(sum(requests) AS BIGINT) AS requests, "
     "CAST(sum(total_bytes) AS DOUBLE) / sum(requests) AS avg_bytes FROM traffic_partials GROUP BY ip"
@@ -256,6 +312,16 @@ def _timed(spark: SparkSession, folder: str, keep=()) -> DataFrame:
     return logtime.with_log_time(_lines(spark, folder, fields=("ip", "bytes_raw", "time_raw"), keep=keep))
 
 
+def _originals(spark: SparkSession, folder: str, fields=("ip", "bytes_raw", "time_raw")) -> DataFrame:
+    """The first copy of every log line, with its fields and log time, null where the line or its time does not read.
+
+    Lines are parsed first, so that only their short fields are shuffled.
+    """
+    copies = ["line_id", "server", "file_path", "line_no", "received_at"]
+    parsed = logs.line_fields(_log(spark, folder, *copies, "value"), fields=fields, keep=copies)
+    return dedup.dedup_log_lines(logtime.with_log_time(parsed))
+
+
 def parse_access_log(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted log lines split into their nine text fields, with line_id."""
     return logs.parse_access_log(_log(spark, folder, "line_id", "value"), keep=["line_id"])
@@ -438,3 +504,39 @@ def rejection_reasons(spark: SparkSession, folder: str) -> DataFrame:
 def client_hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Requests and bytes per client per UTC hour of the day."""
     return logtime.client_hourly_profile(_timed(spark, folder))
+
+
+def page_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """How often a request for one path follows another path of the same client within 30 minutes."""
+    requests = _originals(spark, folder, fields=("ip", "request", "time_raw")).where("log_time IS NOT NULL")
+    paths = requests.withColumn("path", request_path(F.col("request"))).where("path IS NOT NULL")
+    return logtime.page_transitions(paths)
+
+
+def bandwidth_95th_percentile(spark: SparkSession, folder: str) -> DataFrame:
+    """Each server's monthly 95th percentile of bytes sent per five minutes."""
+    return logtime.bandwidth_percentile(_originals(spark, folder))
+
+
+def daily_report_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily figures of each server that lines received after the day's end have changed."""
+    return logtime.daily_report_corrections(_originals(spark, folder))
+
+
+def monthly_traffic_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Each client's traffic in the log next to that of the stored summaries of the month before."""
+    before = logs.merge_traffic(logs.without_repeated_runs(read_table(spark, folder, "traffic_partials")))
+    return logs.traffic_comparison(before, traffic_by_ip_deduplicated(spark, folder))
+
+
+def stored_summary_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated, contradicting and damaged rows of every stored run."""
+    return logs.stored_summary_audit(read_table(spark, folder, "traffic_partials"))
+
+
+def request_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archives the whole log by day and returns the archived requests."""
+    path = scratch_path(spark, "archive")
+    columns = ("line_id", "server", "file_path", "line_no", "received_at", "value")
+    archive.archive_delivery(_log(spark, folder, *columns), path, "whole-log")
+    return archive.archived_requests(spark, path)

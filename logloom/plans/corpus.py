@@ -85,6 +85,15 @@ TOP_WORDS_SQL = (
     "word, occurrences FROM (" + WORD_COUNT_SQL + ")) WHERE rank <= 100"
 )
 
+FILE_KEYWORDS_SQL = (
+    "WITH c AS (SELECT file_id, word, count(*) AS occurrences FROM "
+    f"(SELECT file_id, unnest(regexp_extract_all(value, '{WORD_RE2}')) AS word FROM corpus_lines) GROUP BY ALL), "
+    "scored AS (SELECT file_id, word, occurrences, round(occurrences * ln((SELECT count(DISTINCT file_id) FROM c) / "
+    "count(*) OVER (PARTITION BY word)), 6) AS score FROM c) "
+    "SELECT file_id, CAST(row_number() OVER (PARTITION BY file_id ORDER BY score DESC, word) AS INTEGER) AS rank, "
+    "word, occurrences, score FROM scored QUALIFY rank <= 10"
+)
+
 WORD_COUNT_UPSERT_SQL = (
     "SELECT word, CAST(sum(occurrences) AS BIGINT) AS occurrences FROM ("
     "SELECT token AS word, occurrences FROM count_partials WHERE kind = 'word' UNION ALL "
@@ -171,6 +180,11 @@ def top_words(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     return ranking.top_k(word_count(spark, folder), k, [F.col("occurrences").desc(), F.col("word").asc()])
 
 
+def file_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most telling words of every text file."""
+    return text.file_keywords(_lines(spark, folder, "file_id", "value"))
+
+
 def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated vocabulary size (HyperLogLog++, 1% deviation)."""
     return sketches.approx_distinct(text.word_tokens(_lines(spark, folder, "value")), "word", "words_estimate")

@@ -8,7 +8,7 @@ sequences.  There are at most ``capacity`` lengths, whatever the size of the
 corpus.  Each superstep lets all documents of one length sweep over their
 successor gaps at once, updates the gaps, and goes on with the next length.
 Which document takes which place is settled by its rank among the documents
-of its length, which Spark computes in parallel.
+of its length: its number within its task, after those of the tasks before.
 """
 
 from __future__ import annotations
@@ -19,21 +19,27 @@ import os
 import re
 import zlib
 from array import array
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logloom.llm.common import saved, text_or_empty, with_group_rank
+from logloom.llm.common import broadcast_up_to, stored, text_or_empty
 
 END_OF_DOCUMENT = 1
+# Counts per length and task are broadcast up to this many (24 bytes each).
+BROADCAST_COUNTS = 1_000_000
 # Text is tokenized in slabs of about this many characters, to bound memory.
 _SLAB = 1 << 20
-# Ids of about so many words are remembered per Python worker.
-_REMEMBERED = 1_000_000
+# Each Python worker remembers the ids of words in about so many bytes.
+_REMEMBERED_BYTES = 1 << 25
+# What Python takes for a word and its ids besides their characters.
+_ENTRY_BYTES = 180
 
 
 # How the vocabulary splits a lower-cased word of Latin letters: endings after an
@@ -68,6 +74,7 @@ class WordIds:
         self.letters = _byte_letters()
         self.words: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
+        self.remembered = 0
 
     def part_ids(self, part: str) -> bytes:
         found = self.parts.get(part)
@@ -75,6 +82,7 @@ class WordIds:
             letters = part if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
             found = array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
             self.parts[part] = found
+            self.remembered += len(part) + len(found) + _ENTRY_BYTES
         return found
 
     def word_ids(self, word: str) -> bytes:
@@ -86,11 +94,12 @@ class WordIds:
         return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str) -> bytes:
-        if len(self.words) + len(self.parts) > _REMEMBERED:
-            self.words.clear()
-            self.parts.clear()
         found, start, known = [], 0, self.words
         while start < len(text):
+            if self.remembered > _REMEMBERED_BYTES:
+                self.words.clear()
+                self.parts.clear()
+                self.remembered = 0
             end = start + _SLAB
             if end < len(text):
                 space = text.find(" ", end)
@@ -99,6 +108,7 @@ class WordIds:
                 ids = known.get(word)
                 if ids is None:
                     ids = known[word] = self.word_ids(word)
+                    self.remembered += len(word) + len(ids) + _ENTRY_BYTES
                 found.append(ids)
             start = end
         return b"".join(found)
@@ -114,38 +124,43 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, id_column:
                  text_column: str = "text", keep_ids: bool = False) -> DataFrame:
     """Token pieces of each document, each at most ``capacity`` long.
 
-    Returns doc_id, piece (from 0), start (ids before the piece), length and
-    ids_crc32 (of the ids as little-endian unsigned 32-bit integers), and with
-    ``keep_ids`` the ids themselves.  An end-of-document id follows each
+    Returns doc_id, piece (from 0), start (ids before the piece), length,
+    ids_crc32 (of the ids as little-endian unsigned 32-bit integers), part and
+    nth: the number of the task and that of the piece among those of its length
+    in the task, from 0.  With ``keep_ids`` the ids themselves follow.  An end-of-document id follows each
     document, so an empty or null text gives one piece of length 1.  Only
     documents longer than ``capacity`` are cut.
     """
     key_type = docs.schema[id_column].dataType.simpleString()
-    schema = f"doc_id {key_type}, piece int, start bigint, length bigint, ids_crc32 bigint"
+    schema = f"doc_id {key_type}, piece int, start bigint, length bigint, ids_crc32 bigint, part int, nth bigint"
     if keep_ids:
         schema += ", ids array<int>"
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = word_ids_of(tokenizer_file)
+        words, part, seen = word_ids_of(tokenizer_file), TaskContext.get().partitionId(), Counter()
         end = np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
         for batch in batches:
-            rows, piece, start, length, crc, kept = [], [], [], [], [], []
+            rows, piece, start, length, crc, nth, kept = [], [], [], [], [], [], []
             for row, text in enumerate(batch.column(1)):
                 ids = words.encode(text.as_py().decode("utf-8", "replace")) + end
                 for number, first in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[first:first + 4 * capacity]
+                    cut = ids[first:first + 4 * capacity]
                     rows.append(row)
                     piece.append(number)
                     start.append(first // 4)
-                    length.append(len(part) // 4)
-                    crc.append(zlib.crc32(part))
+                    length.append(len(cut) // 4)
+                    crc.append(zlib.crc32(cut))
+                    nth.append(seen[len(cut)])
+                    seen[len(cut)] += 1
                     if keep_ids:
-                        kept.append(np.frombuffer(part, dtype="<i4"))
+                        kept.append(cut)
             columns = [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(piece, pa.int32()),
-                       pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(crc, pa.int64())]
-            names = ["doc_id", "piece", "start", "length", "ids_crc32"]
+                       pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(crc, pa.int64()),
+                       pa.array([part] * len(rows), pa.int32()), pa.array(nth, pa.int64())]
+            names = ["doc_id", "piece", "start", "length", "ids_crc32", "part", "nth"]
             if keep_ids:
-                columns.append(pa.array(kept, pa.list_(pa.int32())))
+                ends = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
+                columns.append(pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(kept), dtype="<i4")))
                 names.append("ids")
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
@@ -209,9 +224,10 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, i
     rows are packed as often as they occur; an empty table gives no rows;
     other columns are ignored.
     """
-    pieces = saved(token_pieces(docs, tokenizer_file, capacity, id_column, text_column, keep_ids)
-                   .withColumn("part", F.spark_partition_id()))
-    lengths = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
+    pieces = stored(token_pieces(docs, tokenizer_file, capacity, id_column, text_column, keep_ids))
+    # Pieces of a length are numbered within their task, so the pieces themselves need no shuffle to be ranked.
+    counts = stored(pieces.groupBy("length", "part").agg(F.count(F.lit(1)).alias("count")))
+    lengths = {r["length"]: r["count"] for r in counts.groupBy("length").agg(F.sum("count").alias("count")).collect()}
     places = best_fit(lengths, capacity)
     # Lengths and ranks together order the runs, so one search finds the place.
     keys = (places[:, 0] << 48) + places[:, 1]
@@ -223,6 +239,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, i
         return pd.DataFrame({"sequence_id": run[:, 2] + nth // run[:, 3],
                              "offset": run[:, 4] + nth % run[:, 3] * length.to_numpy()})
 
-    ranked = with_group_rank(pieces, ["length"], "part", [F.col("doc_id"), F.col("piece")], "rank")
-    return ranked.withColumn("place", place("length", "rank")).select(
-        *[c for c in pieces.columns if c != "part"], "place.sequence_id", "place.offset")
+    before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    first = counts.select("length", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first"))
+    ranked = pieces.join(broadcast_up_to(first, BROADCAST_COUNTS), ["length", "part"])
+    return ranked.withColumn("place", place("length", F.col("first") + F.col("nth"))).select(
+        *[c for c in pieces.columns if c not in ("part", "nth")], "place.sequence_id", "place.offset")

@@ -4,6 +4,10 @@ Categories are predicted one after the other.  The model of each category sees
 the words of a text and the probabilities of all earlier categories.  For
 training, those probabilities come from models that have not seen the text
 (out-of-fold predictions), so later models learn how far to trust them.
+
+Labels only tell toxic texts from others.  The kinds of abuse before the last
+category are learned from the toxic texts: their telling words fall into groups
+that tend to stand together.
 """
 
 from __future__ import annotations
@@ -25,9 +29,9 @@ _BLOCK_ROWS = 1000
 _RIDGE = 0.3
 # A word tells of a category if its texts are marked this many standard deviations more or less often than all.
 _TELLING = 3.0
-# Words that tell the kind of abuse in texts known to be toxic.
-INSULTS = ("idiot", "moron", "loser", "clown", "scum", "fool", "imbecile", "jerk", "coward", "liar")
-CONTEMPT = ("stupid", "pathetic", "worthless", "disgusting", "trash", "dumb", "useless", "ugly", "garbage", "filthy")
+# The kinds of abuse are told apart by so many of the most frequent telling words.
+_KIND_WORDS = 256
+CATEGORIES = ["abuse_1", "abuse_2", "toxic"]
 
 
 def word_slots(text: str | Column) -> Column:
@@ -42,18 +46,6 @@ def word_slots(text: str | Column) -> Column:
                     F.transform(words, lambda word: slot(F.lit("starts"), F.substring(word, 1, 5))))
 
 
-def abuse_categories(text: str, toxic: str) -> dict[str, Column]:
-    """Category marks for texts that are only marked toxic (1) or not (0).
-
-    A toxic text is insulting if it calls names, and contemptuous if it runs
-    someone or something down; the last category is toxicity itself.
-    """
-    words = F.split(F.lower(text), "[^a-z]+")
-    insulting, contemptuous = (F.arrays_overlap(words, F.array(*map(F.lit, said))).cast("int")
-                               for said in (INSULTS, CONTEMPT))
-    return {"insult": F.col(toxic) * insulting, "contempt": F.col(toxic) * contemptuous, "toxic": F.col(toxic)}
-
-
 class SparseRows:
     """Rows of slots, each row scaled to length 1, with dense columns beside them.
 
@@ -163,17 +155,44 @@ def best_threshold(chances: np.ndarray, marks: np.ndarray) -> float:
     return float(ranked[last] + ranked[min(last + 1, len(ranked) - 1)]) / 2
 
 
+def kinds_of_abuse(rows: SparseRows, toxic: np.ndarray) -> np.ndarray:
+    """One column of marks for each of two kinds of toxic texts.
+
+    The main direction in which the telling words of toxic texts vary puts
+    words that stand together on one side; a text is of the kind on whose side
+    its words lie.  Without toxic texts that differ, all are of the second kind.
+    """
+    few, marked = rows.telling(toxic, np.ones(len(toxic))), np.flatnonzero(toxic)
+    said = [few.slots[few.ends[row]:few.ends[row + 1]] for row in marked]
+    counts = np.bincount(np.concatenate(said), minlength=_SLOTS) if said else np.zeros(_SLOTS)
+    chosen = np.argsort(-counts, kind="stable")[:_KIND_WORDS]
+    place = np.full(_SLOTS, -1)
+    place[chosen] = np.arange(len(chosen))
+    words = np.zeros((len(marked), len(chosen)))
+    for number, slots in enumerate(said):
+        words[number, place[slots][place[slots] >= 0]] = 1
+    kinds = np.zeros((len(toxic), 2))
+    if len(marked):
+        apart = words - words.mean(axis=0)
+        main = np.linalg.eigh(apart.T @ apart)[1][:, -1]
+        # The sign of a direction is arbitrary; the word that tells most is put on the first side.
+        side = apart @ main * np.sign(main[np.abs(main).argmax()])
+        first = side > 1e-9
+        kinds[marked[first], 0], kinds[marked[~first], 1] = 1, 1
+    return kinds
+
+
 class ToxicityChain:
     """The weights of each category's model, in order, and the threshold of the last one."""
 
-    def __init__(self, categories: list[str]):
-        self.categories, self.weights, self.threshold = categories, [], 0.5
+    def __init__(self) -> None:
+        self.weights, self.threshold = [], 0.5
 
-    def fit(self, slots: list[np.ndarray], marks: np.ndarray) -> None:
-        """Learns from the slots of each text and its marks, one column per category."""
+    def fit(self, slots: list[np.ndarray], toxic: np.ndarray) -> None:
+        """Learns from the slots of each text and its mark, 1 if toxic."""
         rows, fold = SparseRows(slots), np.arange(len(slots)) % _FOLDS
-        for number in range(len(self.categories)):
-            target, unseen = marks[:, number], np.zeros(len(slots))
+        for target in (*kinds_of_abuse(rows, toxic).T, toxic):
+            unseen = np.zeros(len(slots))
             self.weights.append(fit_linear(rows, target, np.ones(len(slots))))
             for held in range(_FOLDS):
                 weights = fit_linear(rows, target, (fold != held).astype(float))
@@ -197,16 +216,15 @@ def train_toxicity_chain(texts: DataFrame, marks: DataFrame, max_rows: int = 20_
     with one id, one is used.
     """
     chosen = marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    kinds = abuse_categories("text", "mark")
     found = texts.join(F.broadcast(chosen), "doc_id").select(
-        "doc_id", F.struct(word_slots("text").alias("slots"), *[c.alias(name) for name, c in kinds.items()]).alias("row"))
+        "doc_id", F.struct(word_slots("text").alias("slots"), "mark").alias("row"))
     rows = found.groupBy("doc_id").agg(F.min("row").alias("row")).select("row.*").toArrow()
     # As Arrow arrays the slots take four bytes each, not a Python object.
     slots = rows.column("slots").combine_chunks()
     ends = np.cumsum(slots.value_lengths().to_numpy(zero_copy_only=False))[:-1].astype(np.int64)
-    chain = ToxicityChain(list(kinds))
+    chain = ToxicityChain()
     chain.fit(np.split(slots.flatten().to_numpy(), ends) if len(slots) else [],
-              np.column_stack([rows.column(c).to_numpy() for c in kinds]).astype(float))
+              rows.column("mark").to_numpy().astype(float))
     return chain
 
 
@@ -215,8 +233,9 @@ def toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text
     """The chance of each kind of abuse in every document.
 
     ``labels`` marks some documents as toxic (1) or not (0).  Returns doc_id,
-    insult, contempt, toxic (0 to 1) and is_toxic, by ``threshold`` or else by
-    the one that parts the marked documents best.  Null texts count as empty;
+    the chances abuse_1 and abuse_2 of two learned kinds of abuse and toxic of
+    any, and is_toxic, by ``threshold`` or else by the chance that parts the
+    marked documents best.  Null texts count as empty; an empty table gives no rows;
     null labels and labels without a document are ignored, and without any
     label every chance is one half; repeated rows are returned as often as
     they occur; other columns are ignored.
@@ -226,9 +245,9 @@ def toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text
     marks = marks.groupBy("doc_id").agg(F.max("mark").alias("mark"))
     chain = train_toxicity_chain(texts, marks)
 
-    @F.pandas_udf("insult double, contempt double, toxic double")
+    @F.pandas_udf(", ".join(f"{category} double" for category in CATEGORIES))
     def score(slots: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(chain.chances(list(slots)), columns=chain.categories)
+        return pd.DataFrame(chain.chances(list(slots)), columns=CATEGORIES)
 
     return texts.select("doc_id", score(word_slots("text")).alias("chance")).select(
         "doc_id", "chance.*", (F.col("chance.toxic") >= (chain.threshold if threshold is None else threshold)).alias("is_toxic"))

@@ -134,7 +134,34 @@ def test_toxicity_weighs_only_telling_words():
 
 def test_toxicity_without_contrast_or_rows():
     for slots in ([], [np.array([1, 2]), np.array([], dtype=int), np.array([2])]):
-        chain = toxicity.ToxicityChain(["toxic"])
-        chain.fit(slots, np.zeros((len(slots), 1)))
+        chain = toxicity.ToxicityChain()
+        chain.fit(slots, np.zeros(len(slots)))
         assert chain.threshold == 0.5
         assert np.isfinite(chain.chances([np.array([1]), np.array([], dtype=int)])).all()
+
+
+def test_kinds_of_abuse_on_held_out_texts(spark):
+    """Two kinds of abuse, each with made-up words of its own, are told apart though labels only say toxic."""
+    random = np.random.default_rng(4)
+    kinds = [["grumblefoot", "snarkwit", "dunderpate"], ["vexation", "blightful", "scornheap"]]
+    rows = []
+    for i in range(600):
+        words = random.choice([f"w{c}" for c in "abcdefghijklmnopqrstuvwxyz"], 12).tolist()
+        kind = i % 4
+        words += random.choice(kinds[kind], 2).tolist() if kind < 2 else []
+        rows.append((i, " ".join(words), int(kind < 2), kind, 0.5))
+    docs = spark.createDataFrame(rows + [(None, None, None, 3, 0.5), (5, rows[5][1], 1, 1, 0.5), (999, "w " * 500_000, None, 3, 0.5)],
+                                 "doc_id int, text string, mark int, kind int, abuse_1 double")
+    labels = docs.where("doc_id % 5 > 0").select("doc_id", F.col("mark").alias("toxic"))
+    found = toxicity.toxicity(docs, labels).collect()
+    assert len(found) == 603 and sum(r.doc_id == 5 for r in found) == 2
+    held = [(r, rows[r.doc_id][3]) for r in found if r.doc_id is not None and r.doc_id < 600 and r.doc_id % 5 == 0]
+    right = [(r.toxic >= 0.5) == (kind < 2) and (kind > 1 or (r.abuse_1 > r.abuse_2) == (held_first(held) == kind)) for r, kind in held]
+    assert sum(right) > 0.95 * len(right)
+    assert toxicity.toxicity(docs.where("doc_id < 0"), labels).collect() == []
+
+
+def held_first(held):
+    """The kind that most texts with a high first chance have."""
+    said = [kind for r, kind in held if kind < 2 and r.abuse_1 > r.abuse_2]
+    return int(2 * sum(said) > len(said))

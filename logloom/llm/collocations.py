@@ -30,6 +30,8 @@ UNKNOWN_LANGUAGE = "und"
 SCORE_UNIT = 1_000_000
 # A task counts so many different windows before it passes them on.
 _COUNTED = 500_000
+# Phrases of a language are first ranked in so many parts.
+_RANKED_PARTS = 64
 # Stands for the end of a piece, and later for words too rare to matter; no word contains it.
 _MARK = "."
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + PIECE_ENDS,
@@ -183,7 +185,12 @@ def set_phrases(docs: DataFrame, order: int = 3, min_count: int = 10, covering_p
     total = counts.where("words = 0").select("lang", F.col("n").alias("total"))
     phrases = stored(phrase_scores(counts.where("words > 0"), order))
     kept = without_parts(phrases, order, covering_percent).withColumn("phrase", F.concat_ws(" ", *_word_columns(order)))
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    order_by = [F.desc("score"), F.desc("a"), F.asc("phrase")]
+    # The best of a language are among the best of each of its parts, so no task sorts all its phrases.
+    part = F.pmod(F.xxhash64("phrase"), F.lit(_RANKED_PARTS))
+    kept = kept.withColumn("place", F.row_number().over(Window.partitionBy("lang", part).orderBy(*order_by))).where(
+        F.col("place") <= top)
+    best = Window.partitionBy("lang").orderBy(*order_by)
     ranked = kept.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
     return ranked.join(F.broadcast(total), "lang").select(
         "lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", F.col("total").alias("n"), "score")

@@ -23,12 +23,11 @@ import argparse
 import sys
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.operators import logs, text
-from logloom.session import build_session, checkpoint_dir, path_exists
+from logloom.session import build_session, checkpoint_dir, path_exists, scratch_path
 from logloom.sources.sinks import OutputExistsError, delimited_sink, epoch_millis_stamp, local_time_stamp
 from logloom.sources.text import text_scan
 
@@ -63,8 +62,8 @@ def access_log_report(spark: SparkSession, input_path: str, prefix: str, stamp:
                       as_text: bool = False, single_file: bool = True) -> AccessLogReport:
     """Runs the access-log job; see the module docstring for its outputs.
 
-    The input is read and matched once, into slim rows kept on executor disk
-    (lost parts are recomputed from the input).  From them come the summary
+    The input is read and matched once, into slim rows written to the shared
+    checkpoint folder.  From them come the summary
     by (accepted, ip, browser family), far smaller than the input and
     checkpointed, from which the client report and the family counts roll up,
     and the quarantine table.  The lines read and the quarantined lines are
@@ -83,21 +82,18 @@ def access_log_report(spark: SparkSession, input_path: str, prefix: str, stamp:
     # One parse of the input yields a slim row per line: client, family and
     # bytes for accepted lines, id and raw text only for rejected ones.  Both
     # outputs are derived from it, so the input is read and matched once.
-    slim = parsed.select(
+    slim_path = scratch_path(spark, "lines")
+    parsed.select(
         "accepted", "ip", "browser", F.coalesce("bytes", F.lit(0)).alias("bytes"),
         *[F.when(rejected, F.col(c)).alias(c) for c in (*ids, "value")],
-    ).persist(StorageLevel.DISK_ONLY)
-    try:
-        summary = (
-            slim.groupBy(F.col("accepted").alias("ok"), "ip", "browser")
-            .agg(F.count(F.lit(1)).alias("requests"), F.sum("bytes").cast("bigint").alias("total_bytes"))
-            .checkpoint(eager=True)
-        )
-        slim.filter(~F.col("accepted")).select(*ids, "value").write.mode("errorifexists").parquet(
-            rejected_folder
-        )
-    finally:
-        slim.unpersist()
+    ).write.parquet(slim_path)
+    slim = spark.read.parquet(slim_path)
+    summary = (
+        slim.groupBy(F.col("accepted").alias("ok"), "ip", "browser")
+        .agg(F.count(F.lit(1)).alias("requests"), F.sum("bytes").cast("bigint").alias("total_bytes"))
+        .checkpoint(eager=True)
+    )
+    slim.filter(rejected).select(*ids, "value").write.mode("errorifexists").parquet(rejected_folder)
     accepted_summary = summary.filter(F.col("ok")).drop("ok")
     traffic = logs.traffic_from_ip_browser(accepted_summary)
     browsers = logs.browsers_from_ip_browser(accepted_summary)

@@ -20,7 +20,6 @@ from logloom.sources.sinks import (
     sequence_file_sink,
     snappy_text_sink,
 )
-from logloom.sources.store import VersionedTable
 from logloom.sources.tables import read_table, table_path
 
 # The access-log report line: ip, total bytes and average bytes, comma-separated.
@@ -69,19 +68,19 @@ def number_count_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def traffic_summary_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Stores merged earlier summaries, then folds the access log into them."""
-    store = VersionedTable(spark, scratch_path(spark, "traffic-store"))
-    upsert.seed_store(store, logs.merge_traffic(read_table(spark, folder, "traffic_partials")))
-    lines = read_table(spark, folder, "access_log").select("line_id", "value")
-    return upsert.upsert_traffic(store, lines)
+    table = scratch_path(spark, "traffic-summary")
+    upsert.add_traffic_summary(table, "earlier", logs.merge_traffic(read_table(spark, folder, "traffic_partials")))
+    upsert.upsert_traffic(table, "log", read_table(spark, folder, "access_log").select("line_id", "value"))
+    return upsert.stored_traffic(spark, table)
 
 
 def word_count_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Stores merged earlier word counts, then folds the corpus lines into them."""
-    store = VersionedTable(spark, scratch_path(spark, "word-store"))
+    table = scratch_path(spark, "word-counts")
     partials = read_table(spark, folder, "count_partials").select("kind", "token", "occurrences")
-    upsert.seed_store(store, text.merge_counts(text.partial_counts(partials, "word", "word"), key="word"))
-    lines = read_table(spark, folder, "corpus_lines").select("file_id", "line_no", "value")
-    return upsert.upsert_word_counts(store, lines)
+    upsert.add_word_counts(table, "earlier", text.merge_counts(text.partial_counts(partials, "word", "word"), key="word"))
+    upsert.upsert_word_counts(table, "lines", read_table(spark, folder, "corpus_lines").select("file_id", "line_no", "value"))
+    return upsert.stored_word_counts(spark, table)
 
 
 # Expected-result SQL: the jobs return the rows of the plain queries they report on,

@@ -5,7 +5,6 @@ import datetime as dt
 import pytest
 
 from logloom.operators import clients, logtime
-from logloom.sources.store import MANIFESTS, VersionedTable
 from logloom.streaming import logs as slogs
 
 # A log line made up for these tests; client and time vary.
@@ -33,17 +32,6 @@ def test_times_across_a_clock_change(spark, west_coast):
     assert (late.late_lines, late.max_delay_seconds) == (1, 65 * 60)
 
 
-def test_half_written_commit_is_ignored(spark, scratch):
-    table = VersionedTable(spark, f"{scratch}/table")
-    table.replace(spark.range(3))
-    # What a writer leaves that stops while it writes its manifest.
-    with open(f"{scratch}/table/{MANIFESTS}/000002-stopped.draft", "w"):
-        pass
-    assert table.read().count() == 3
-    table.append(spark.range(2))
-    assert table.read().count() == 5 and table.current().version == 2
-
-
 def test_future_dated_line_leaves_later_hours(spark, scratch):
     rows = [(dt.datetime(2026, 11, 2, 10), LINE.format(ip="ip1", time="02/Nov/2026:10:00:00")),
             (dt.datetime(2026, 11, 2, 10), LINE.format(ip="ip9", time="02/Nov/2031:10:00:00")),

@@ -1,8 +1,8 @@
 """Personal data in text by weak supervision.
 
-Patterns find candidates: e-mail and IP addresses, payment cards and phone
-numbers.  Candidates that keep to the strict form of their kind are always
-personal data.  On all others, and on looser spellings, three labelers vote: a
+Patterns find candidates: e-mail and IP addresses, payment cards, phone
+numbers, and secrets such as access tokens.  Candidates that keep to the strict
+form of their kind are always personal data; secrets have no such form.  On all others, and on looser spellings, three labelers vote: a
 regular-expression check of the form, lists of known values (gazetteers), and
 the words before the candidate.  Expectation-maximisation estimates from their
 agreement how reliable each vote is, and a logistic span classifier is trained
@@ -14,7 +14,8 @@ Everything that touches documents is built from Spark's own expressions.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+import operator
+from collections.abc import Callable, Iterable
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -23,11 +24,16 @@ from pyspark.sql import functions as F
 
 from logloom.llm.common import literal_table, text_or_empty
 
+# The kinds that have a strict form, and all kinds.
 KINDS = ("email", "ip", "card", "phone")
+ALL_KINDS = (*KINDS, "secret")
 _LOCAL, _HOST = "[A-Za-z0-9._%+-]", "[A-Za-z0-9-]"
 # Patterns by name: kind, and the pattern in a form that takes linear time on
-# any text.  The first four find every candidate of the strict forms.
+# any text.  The four named like their kind find every candidate of the strict
+# forms.  Secrets come first, since their digits may pass for a card.
+_SECRET = "[A-Za-z0-9+/_-]"
 _PATTERNS = {
+    "secret": ("secret", rf"(?<![@A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z]){_SECRET}{{16,}}+(?!@)"),
     "email": ("email", rf"(?:(?<!{_LOCAL})|\G){_LOCAL}++@{_HOST}++(?:\.{_HOST}++)++"),
     "ip": ("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"),
     "card": ("card", r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){11,}+"),
@@ -43,6 +49,8 @@ _KNOWN = {
     "email": r"(?i)[.)\] ](com|org|net|edu|gov|info|io|eu|uk|de|fr|es|it|nl)$",
     "ip": r"^(?!0|10\.|127\.|169\.254\.|192\.168\.|22[4-9]\.|2[3-5][0-9]\.)",
     "card": r"^(4|5[1-5]|2[2-7]|3[47]|6011|65)",
+    # First letters that issuers give their tokens, and hexadecimal keys of the usual lengths.
+    "secret": r"^(AKIA|ASIA|AIza|gh[opsu]_|github_pat_|glpat-|xox[abp]-|sk[-_]|eyJ)|^([0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64})$",
     "phone": r"^\+?\(?(1|2[07]|3[0-469]|4[0-9]|5[1-8]|6[0-6]|7|8[1246]|9[0-58]|[2-9][0-9]{2}\))",
 }
 _CUES = {
@@ -50,8 +58,11 @@ _CUES = {
     "ip": r"(?i)(\bip\b|address|client|host|adresse|direcci)",
     "card": r"(?i)(card|visa|master|amex|credit|karte|carte|tarjeta)",
     "phone": r"(?i)(phone|tel|call|mobile|fax|cell|anruf|appel|llam)",
+    # A name for secrets with a value assigned to it.
+    "secret": r"(?i)(token|secret|passw|pwd|key|credential|bearer|auth)[a-z_-]*[\x22']?\s*(=|:|\s)[=>]?\s*[\x22'`]?$",
 }
-_COUNTER_CUES = r"(?i)(version|order|invoice|isbn|token|serial|part no|build|\bid\b)[^\n]{0,12}$"
+_COUNTER_CUES = dict.fromkeys(KINDS, r"(?i)(version|order|invoice|isbn|token|serial|part no|build|\bid\b)[^\n]{0,12}$")
+_COUNTER_CUES["secret"] = r"(?i)(commit|revision|checksum|digest|hash|md5|sha-?[0-9]+|uuid|https?:)[^\n]{0,12}$"
 _VOTES = ("form", "known", "context")
 _YES, _NO, _ABSTAINS = 1, 0, 2
 
@@ -79,16 +90,22 @@ def _strict(name: str, value: Column) -> Column:
     return F.lit(False)
 
 
-def _running_totals(numbers: str) -> Column:
-    """The sum of the numbers before each place, in blocks so that long arrays stay cheap."""
+def _looks_random(value: Column) -> Column:
+    """Whether letters and digits are mixed as in generated keys: many digits, no long stretch of small letters."""
+    digits = F.length(F.regexp_replace(value, "[^0-9]", ""))
+    return (digits * 10 >= F.length(value)) & ~value.rlike("[a-z]{8}")
+
+
+def _running(numbers: str, combine: Callable[[Column, Column], Column]) -> Column:
+    """All numbers before each place combined, from 0 on, in blocks so that long arrays stay cheap."""
     block = 256
-    add = lambda sums, n: F.array_append(sums, F.element_at(sums, -1) + n)
+    add = lambda sums, n: F.array_append(sums, combine(F.element_at(sums, -1), n))
     blocks = F.transform(F.sequence(F.lit(0), F.greatest(F.floor((F.size(numbers) - 1) / block), F.lit(0)).cast("int")),
                          lambda i: F.aggregate(F.slice(F.col(numbers), i * block + 1, F.lit(block)),
                                                F.array(F.lit(0).cast("bigint")), add))
     starts = F.aggregate(blocks, F.array(F.lit(0).cast("bigint")), lambda sums, b: add(sums, F.element_at(b, -1)))
     return F.flatten(F.zip_with(blocks, F.slice(starts, F.lit(1), F.size(starts) - 1), lambda b, start: F.transform(
-        F.slice(b, F.lit(1), F.size(b) - 1), lambda n: n + start)))
+        F.slice(b, F.lit(1), F.size(b) - 1), lambda n: combine(n, start))))
 
 
 def with_candidates(df: DataFrame, text: str, names: Iterable[str] = tuple(_PATTERNS)) -> DataFrame:
@@ -109,12 +126,13 @@ def with_candidates(df: DataFrame, text: str, names: Iterable[str] = tuple(_PATT
     def judged(name: str, kind: str, value: Column, gap: Column) -> Column:
         before = F.substring(gap, -_BEFORE, _BEFORE)
         strict = _strict(name, value)
-        loose = name not in KINDS
+        loose = name not in ALL_KINDS
+        formed = _looks_random(value) if name == "secret" else strict
         return F.struct(
             value.alias("value"), strict.alias("strict"),
-            (F.lit(_ABSTAINS) if loose else F.when(strict, _YES).otherwise(_NO)).alias("form"),
+            (F.lit(_ABSTAINS) if loose else F.when(formed, _YES).otherwise(_NO)).alias("form"),
             F.when(value.rlike(_KNOWN[kind]), _YES).otherwise(_NO).alias("known"),
-            F.when(before.rlike(_COUNTER_CUES), _NO).when(before.rlike(_CUES[kind]), _YES)
+            F.when(before.rlike(_COUNTER_CUES[kind]), _NO).when(before.rlike(_CUES[kind]), _YES)
             .otherwise(_ABSTAINS).alias("context"))
 
     return df.withColumns({f"{name}_found": F.when(F.col(f"{name}_gaps").isNotNull(), F.zip_with(
@@ -150,7 +168,7 @@ def estimate_truth(votes: dict[tuple[int, ...], int], rounds: int = 50) -> dict[
 def _inputs(candidate: Column, kind: Column) -> list[Column]:
     """What the span classifier sees: each labeler's vote and the kind, as 0 or 1."""
     return [(candidate[labeler] == vote).cast("double") for labeler in _VOTES for vote in (_YES, _NO)] + [
-        (kind == k).cast("double") for k in KINDS]
+        (kind == k).cast("double") for k in ALL_KINDS]
 
 
 class SpanModel:
@@ -178,7 +196,7 @@ def train_span_model(docs: DataFrame, text_column: str = "text") -> SpanModel:
         F.lit(kind).alias("kind"), *[c[v].alias(v) for v in _VOTES])), F.array()) for name, (kind, _) in _PATTERNS.items()])
     counts = found.select(F.explode(each).alias("c")).groupBy("c").count().select("c.*", "count").collect()
     if not counts:
-        return SpanModel([0.0] * (2 * len(_VOTES) + len(KINDS)), -10.0)
+        return SpanModel([0.0] * (2 * len(_VOTES) + len(ALL_KINDS)), -10.0)
     votes: dict[tuple[int, ...], int] = {}
     for r in counts:
         combination = tuple(r[v] for v in _VOTES)
@@ -204,8 +222,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel, id_column: str = "doc_
 
     Returns doc_id, strict and spans: arrays of kind, start and end (in
     characters, end exclusive), ordered by start and kind.  ``strict`` has the
-    matches of the strict forms only, ``spans`` also what the model adds where
-    it overlaps none of them.  Null and empty texts have no spans; repeated
+    matches of the strict forms only, ``spans`` also secrets, and what else the
+    model adds where it overlaps none of the strict matches.  Null and empty texts have no spans; repeated
     rows are returned as often as they occur; other columns are ignored.
     """
     df = with_candidates(docs.select(F.col(id_column).alias("doc_id"), text_or_empty(text_column).alias("text")), "text")
@@ -213,13 +231,13 @@ def find_personal_data(docs: DataFrame, model: SpanModel, id_column: str = "doc_
     df = df.withColumns({f"{name}_steps": F.zip_with(
         F.slice(f"{name}_gaps", F.lit(1), F.size(f"{name}_found")), f"{name}_found",
         lambda gap, c: (F.length(gap) + F.length(c["value"])).cast("bigint")) for name in _PATTERNS})
-    df = df.withColumns({f"{name}_before": F.when(F.col(f"{name}_steps").isNotNull(), _running_totals(f"{name}_steps"))
+    df = df.withColumns({f"{name}_before": F.when(F.col(f"{name}_steps").isNotNull(), _running(f"{name}_steps", operator.add))
                          for name in _PATTERNS})
 
     def spans(name: str, kind: str) -> Column:
         accepted = F.filter(F.transform(f"{name}_found", lambda c, i: F.struct(
             (F.get(f"{name}_before", i) + F.length(F.get(f"{name}_gaps", i))).alias("start"),
-            F.lit(KINDS.index(kind)).alias("kind"),
+            F.lit(ALL_KINDS.index(kind)).alias("kind"),
             (F.get(f"{name}_before", i) + F.get(f"{name}_steps", i)).alias("end"),
             F.when(model.accepts(c, kind), c["strict"]).alias("strict"))), lambda s: s["strict"].isNotNull())
         return F.coalesce(accepted, nothing)
@@ -228,9 +246,18 @@ def find_personal_data(docs: DataFrame, model: SpanModel, id_column: str = "doc_
     every = df.select("doc_id", F.concat(*[F.col(f"{name}_spans") for name in _PATTERNS]).alias("every"))
     split = every.select("doc_id", F.array_sort(F.filter("every", lambda s: s["strict"])).alias("strict"),
                          F.filter("every", lambda s: ~s["strict"]).alias("added"))
-    apart = F.filter("added", lambda a: ~F.exists("strict", lambda s: (s["start"] < a["end"]) & (a["start"] < s["end"])))
+    # In the order of strict starts and added ends, an added span overlaps a strict one before it that ends after its start.
+    places = F.array_sort(F.concat(
+        F.transform("strict", lambda s: F.struct(s["start"].alias("at"), F.lit(1).alias("order"), s["end"].alias("reach"), s.alias("span"))),
+        F.transform("added", lambda a: F.struct(a["end"].alias("at"), F.lit(0).alias("order"), F.lit(0).cast("bigint").alias("reach"), a.alias("span")))))
+    split = split.withColumn("places", F.when(F.size("added") > 0, places))
+    split = split.withColumn("reaches", F.transform("places", lambda p: p["reach"]))
+    split = split.withColumn("reached", F.when(F.col("places").isNotNull(), _running("reaches", F.greatest)))
+    free = F.zip_with("places", "reached", lambda p, reached: F.when((p["order"] == 0) & (
+        (reached <= p["span"]["start"]) | (p["span"]["kind"] == ALL_KINDS.index("secret"))), p["span"]))
+    apart = F.coalesce(F.array_compact(free), nothing)
     named = lambda spans: F.transform(spans, lambda s: F.struct(
-        F.element_at(F.array(*map(F.lit, KINDS)), s["kind"] + 1).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+        F.element_at(F.array(*map(F.lit, ALL_KINDS)), s["kind"] + 1).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     return split.select("doc_id", named(F.col("strict")).alias("strict"),
                         named(F.array_sort(F.concat("strict", apart))).alias("spans"))
 

@@ -74,6 +74,35 @@ def test_strict_spans_equal_plain_search(spark):
     assert clean[3] == "<phone> and <phone>" and clean[4] == "<email> " * 700 and clean[6] is None
 
 
+def test_secrets_and_loose_spellings(spark):
+    """Tokens and addresses made up for the test, among texts that only look alike."""
+    rng = random.Random(5)
+    key = lambda letters, n: "".join(rng.choices(letters, k=n))
+    secrets = [key("0123456789abcdef", 40) for _ in range(60)]
+    texts = [f'some words token = "{s}" and more' for s in secrets]
+    texts += [f"see https://example.com/{i}/a-long-title-with-many-words-of-{i}" for i in range(60)]
+    texts += [f"api_key: ghp_{key('0123456789ABCDEFGH', 30)}", "antidisestablishmentarianism2", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    model = pii.train_span_model(docs)
+    spans = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in pii.find_personal_data(docs, model).collect()}
+    clean = {r.doc_id: r.text for r in pii.redact(docs, model).collect()}
+    for i, secret in enumerate(secrets):
+        assert ("secret", 20, 60) in spans[i] and clean[i] == 'some words token = "<secret>" and more'
+    assert spans[120] == [("secret", 9, 43)] and clean[120] == "api_key: <secret>"
+    assert all(spans[i] == [] and clean[i] == texts[i] for i in [*range(60, 120), *range(121, 124)])
+
+
+def test_added_spans_keep_off_strict_ones(spark):
+    """Addresses made up for the test; every candidate is accepted."""
+    text = "a@b.cc 305-555-2862 d (at) e@f.org 305-555-2863@g.org " * 300
+    docs = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
+    everything = pii.SpanModel([0.0] * (2 * 3 + len(pii.ALL_KINDS)), 9.0)
+    (found,) = pii.find_personal_data(docs, everything).collect()
+    added = [s for s in found.spans if s not in found.strict]
+    overlaps = lambda s: any(t.start < s.end and s.start < t.end for t in found.strict)
+    assert len(found.strict) == 900 and len(added) == 300 and not any(map(overlaps, added))
+
+
 @pytest.mark.parametrize("html, text", [
     ("<nav><a>Home</a></nav><article><h1>T</h1><p>One &amp; two,\n three.<p>Four.</article><footer>f</footer>", "T\nOne & two, three.\nFour."),
     ("<body><header>Site</header><div class='cookie-notice'>We use cookies, yes.</div><div id=main><p>Long text, here it is."

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from logloom.plans import access, corpus
+from logloom.streaming import logs as streaming_logs
 
 
 def _plan(df) -> str:
@@ -53,3 +54,9 @@ def test_row_level_parse_matches_once(spark, data_dir):
     df = access.parse_access_log(spark, f"{data_dir}/sf0.001")
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     assert len(re.findall(r"regexp_replace\(value", plan)) == 1
+
+
+def test_hourly_stream_reads_each_time_once(spark, data_dir):
+    lines = spark.read.parquet(f"{data_dir}/sf0.001/access_log.parquet")
+    plan = streaming_logs.hourly_traffic_closed(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("(Jan|Feb|") == 1

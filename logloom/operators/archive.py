@@ -34,12 +34,13 @@ def archive_delivery(log: DataFrame, archive: str, delivery: str) -> bool:
     if delivery in finished_runs(spark, archive):
         return False
     fields = ["ip", "time_raw", "request", "status", "bytes_raw", "referer", "user_agent"]
-    copies = ["line_id", *LINE_IDENTITY, "received_at"]
-    lines = log.select(*copies, F.struct("value").alias("raw"), "value")
-    # The line itself is kept for those set aside; its copies go first, whether well formed or not.
-    parsed = with_log_time(logs.line_fields(lines, fields=fields, keep=[*copies, "raw"], browser=True))
     known = read_runs(spark, archive, ARCHIVE_SCHEMA).select(*LINE_IDENTITY)
-    fresh = dedup_log_lines(parsed).join(known, LINE_IDENTITY, "left_anti")
+    # Copies go first, whether well formed or not: bare lines take half the memory of split ones to sort.
+    lines = dedup_log_lines(log.select("line_id", *LINE_IDENTITY, "received_at", "value")).join(
+        known, LINE_IDENTITY, "left_anti")
+    # The line itself is kept for those set aside.
+    lines = lines.select("line_id", *LINE_IDENTITY, F.struct("value").alias("raw"), "value")
+    fresh = with_log_time(logs.line_fields(lines, fields=fields, keep=["line_id", *LINE_IDENTITY, "raw"], browser=True))
     good = F.col("log_time").isNotNull()
     typed = fresh.withColumns({"status": F.col("status").cast("int"), "day": F.to_date("log_time"),
                                "value": F.when(~good, F.col("raw.value"))})

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logloom.functions.text import repaired_utf8
+from logloom.operators import archive
 from logloom.operators.archive import archive_delivery, archived_requests, lines_set_aside
 from logloom.sources.runs import finished_runs, read_runs, write_run
 
@@ -33,6 +34,13 @@ def test_deliveries_make_the_same_archive_as_the_whole_log(spark, data_dir, scra
     assert archived_requests(spark, parts).count() + lines_set_aside(spark, parts).count() == first
 
 
+def test_copies_are_dropped_before_lines_are_split(spark, data_dir, scratch, monkeypatch):
+    sorted_columns, dedup = [], archive.dedup_log_lines
+    monkeypatch.setattr(archive, "dedup_log_lines", lambda lines: (sorted_columns.extend(lines.columns), dedup(lines))[1])
+    archive_delivery(spark.read.parquet(f"{data_dir}/sf0.001/access_log.parquet"), scratch + "/a", "all")
+    assert sorted(sorted_columns) == sorted(COLUMNS)
+
+
 def test_one_day_reads_only_its_folders(spark, data_dir, scratch):
     log = spark.read.parquet(f"{data_dir}/sf0.001/access_log.parquet").select(*COLUMNS)
     archive_delivery(log, scratch + "/a", "all")
